@@ -1,6 +1,6 @@
 """Reference SQL for the reports, for DuckDB over the source tables registered as views.
 
-Each query that can state its result in plain SQL has a file ``sql/<name>.sql``; tests run it on
+Each query that can state its result in plain SQL has a file ``<name>.sql`` beside its plan module; tests run it on
 the same export and compare the rows with the Spark plan. Placeholders are filled from the report
 parameters.
 """
@@ -13,7 +13,7 @@ from string import Template
 
 from waferline.config import ReportConfig
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+SQL_DIR = os.path.dirname(__file__)
 
 
 def available() -> list[str]:
