@@ -300,3 +300,82 @@ def process_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def stuck_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     t, cfg = open_sources(spark, source_dir)
     return P.stuck_tokens(t, cfg)
+
+
+# ----------------------------------------------------------------------------- investigations and models
+
+
+def investigation_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.investigation_flags(_tables(spark, source_dir))
+
+
+def root_cause_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans import models
+
+    return models.root_cause_likelihood(_tables(spark, source_dir))
+
+
+def close_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans import models
+
+    return models.close_time_forecast(_tables(spark, source_dir))
+
+
+# ----------------------------------------------------------------------------- writing jobs
+#
+# These write under the session's output folder (``spark.waferline.outputDir``, else a folder under
+# the shared checkpoint folder) and return what they wrote, read back.
+
+
+def _output(spark: SparkSession, name: str) -> str:
+    import os
+
+    from waferline.session import output_root
+
+    return os.path.join(output_root(spark), name)
+
+
+def load_workflow_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans.loading import load_workflow_tables as load
+
+    apply_report_conf(spark)
+    return load(spark, source_dir, _output(spark, "load"))
+
+
+def load_alarm_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the export's alarm feed into the alarm table (idempotent: rerunning changes nothing)."""
+    from waferline.plans.loading import merge_alarm_batch
+
+    t = _tables(spark, source_dir)
+    return merge_alarm_batch(spark, t["alarm_history"], _output(spark, "alarm_feed"))
+
+
+def historic_review_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans.refresh import merge_historic_review
+
+    t, cfg = open_sources(spark, source_dir)
+    return merge_historic_review(spark, t, cfg, _output(spark, "historic_review"))
+
+
+def recent_observations_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans.refresh import write_recent_snapshot
+
+    t, cfg = open_sources(spark, source_dir)
+    return write_recent_snapshot(spark, t, cfg, _output(spark, "recent_observations_snapshot"))
+
+
+def combined_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans.refresh import refresh_reports
+
+    t, cfg = open_sources(spark, source_dir)
+    return refresh_reports(spark, t, cfg, _output(spark, "reports"))
+
+
+def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every report as a view over the source views; returns each view's row count."""
+    from waferline.plans.publish import publish_report_views
+    from waferline.sources.sinks import row_counts
+
+    t, cfg = open_sources(spark, source_dir)
+    views = publish_report_views(spark, t, cfg)
+    return row_counts({v: spark.table(v) for v in views.values()}, "view_name")

@@ -172,6 +172,18 @@ def agg_root_cause_found(t: Tbl) -> DataFrame:
     )
 
 
+def investigation_flags(t: Tbl) -> DataFrame:
+    """Per investigation with any of the twenty named outputs: the root-cause text and nineteen
+    1.00/0.00 flags (1.00 only for the greatest value being exactly 'true')."""
+    out = pivot_outputs(t)
+    names = lower_names(ROOT_CAUSE_NAMES + VISIT_BYPASS_NAMES)
+    return out.select(
+        "instance_id",
+        F.coalesce(F.col("rc"), F.lit("No Root Cause Found")).alias("rc"),
+        *[C.flag(n).alias(n) for n in names if n != "rc"],
+    )
+
+
 def children_with_outputs(t: Tbl) -> DataFrame:
     """Qualifying child investigations with their pivoted outputs, keyed by parent id.
 

@@ -59,3 +59,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder the writing jobs keep their tables in: ``spark.waferline.outputDir``, else a
+    ``tables`` folder under the shared checkpoint folder."""
+    configured = spark.conf.get("spark.waferline.outputDir", None)
+    if configured:
+        return configured
+    return os.path.join(checkpoint_root(spark), "tables")
