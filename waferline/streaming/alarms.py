@@ -54,7 +54,9 @@ def hourly_alarm_counts(feed: DataFrame, lateness_hours: int = ALLOWED_LATENESS_
     issued, every row that still counts reaches the query before the watermark passes its hour.
     The de-duplication of re-deliveries and the hourly aggregate both keep state only for hours
     above the watermark, so state stays bounded. Rows without an alarm id are not alarms; they
-    only move the watermark.
+    only move the watermark. They are kept out of the counts by the aggregate itself rather than
+    by a filter, since the optimizer would push such a filter below the watermark and the row
+    would never move it.
     """
     delay = f"{lateness_hours + 1} hours"
     hour = F.date_trunc("hour", F.col("issue_datetime")).cast("timestamp")
@@ -67,15 +69,16 @@ def hourly_alarm_counts(feed: DataFrame, lateness_hours: int = ALLOWED_LATENESS_
             F.col("loaded_at").cast("timestamp").alias("_loaded"),
         )
         .withWatermark("window_start", delay)
-        .filter(F.col("alarm_id").isNotNull())
         .filter(F.col("_loaded") < F.col("window_start") + F.expr(f"INTERVAL {lateness_hours + 1} HOURS"))
         .dropDuplicates(["alarm_id", "window_start"])
     )
+    is_alarm = F.col("alarm_id").isNotNull()
     counts = rows.groupBy("frame_equip_id", "window_start").agg(
-        F.count(F.lit(1)).alias("alarms"),
-        F.sum(F.when(F.col("flag_level_id") == ALARM_LEVEL, 1).otherwise(0)).cast("bigint").alias("level1_alarms"),
+        F.count("alarm_id").alias("alarms"),
+        F.sum(F.when(is_alarm & (F.col("flag_level_id") == ALARM_LEVEL), 1).otherwise(0)).cast("bigint")
+        .alias("level1_alarms"),
     )
-    return counts.select(
+    return counts.filter(F.col("alarms") > 0).select(
         "frame_equip_id",
         F.col("window_start").cast("timestamp_ntz").alias("window_start"),
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("window_end"),
