@@ -9,21 +9,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A dimension side is broadcast only when a count proves it has at most this many rows; larger
-# sides are left to the planner (sort-merge join, or a runtime broadcast chosen by AQE).
+# A dimension side is broadcast only when one bounded pass proves it has at most this many rows
+# and, laid out as Spark rows, at most this many bytes; larger sides are left to the planner
+# (sort-merge join, or a runtime broadcast chosen by AQE from measured shuffle sizes).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Bytes of one value of a fixed-width type.
+_FIXED_BYTES = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.FloatType: 4, T.DateType: 4,
+    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.DecimalType: 16,
+}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast for a dimension side whose row count is checked to be small.
+# Proven decisions per session, keyed by the side's semantic plan and the files it reads, so a
+# dimension used by several steps of one report is measured once and a rewritten file is measured
+# again.
+_decisions: dict[tuple, bool] = {}
 
-    Counting runs one cheap job over the dimension; call it on dimension tables only, never on a
+
+def _value_bytes(field: T.StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    dt = field.dataType
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
+    return F.lit(_FIXED_BYTES.get(type(dt), 16))
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hint a broadcast for a dimension side whose row count and size are checked to be small.
+
+    The check is one job over at most ``max_rows + 1`` rows of the side: it counts them and sums
+    their value bytes plus a row header and one word per column, which bounds the size of the
+    rows Spark would ship to every executor. Call it on dimension tables only, never on a
     fact-sized input.
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows, max_bytes)
+    small = _decisions.get(key)
+    if small is None:
+        fields = df.schema.fields
+        per_row = 16 + 8 * len(fields)
+        value_bytes = sum((_value_bytes(f) for f in fields), F.lit(0)) if fields else F.lit(0)
+        n, total = df.limit(max_rows + 1).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(value_bytes.cast("long")), F.lit(0))
+        ).first()
+        small = n <= max_rows and total + n * per_row <= max_bytes
+        _decisions[key] = small
+    return F.broadcast(df) if small else df
 
 
 def pivot_greatest(
