@@ -1,0 +1,2 @@
+-- The combined report straight from the source tables: the same rows as the combined report.
+${sql_combined_report}

@@ -1,0 +1,27 @@
+-- Recent observations and historic review stacked in one layout, columns a side lacks NULL,
+-- exact duplicate rows removed (NULLs compare equal).
+WITH recent AS (
+${sql_recent_observations}
+), historic AS (
+${sql_historic_review}
+)
+SELECT area, ecap_area AS recent_ecap_area, template_name, ch_id, ch_name, design_id, lot_id, parameter_name,
+       process_step_name, process_tool_name, process_tool_type, process_position, process_recipe, instance_id,
+       status, instance_type, observation_start_time, CAST(NULL AS TIMESTAMP) AS observation_end_time,
+       NULL AS operator, NULL AS metro_tool_name, NULL AS wafer_id, NULL AS special_flags,
+       NULL AS metro_step_name, NULL AS chart_type, NULL AS violations, CAST(NULL AS DECIMAL(3,2)) AS root_cause,
+       NULL AS rc, CAST(NULL AS DECIMAL(3,2)) AS rc_charting, CAST(NULL AS DECIMAL(3,2)) AS rc_equip,
+       CAST(NULL AS DECIMAL(3,2)) AS rc_incoming, CAST(NULL AS DECIMAL(3,2)) AS rc_metro,
+       CAST(NULL AS DECIMAL(3,2)) AS rc_process, CAST(NULL AS DECIMAL(3,2)) AS rc_none,
+       CAST(NULL AS DECIMAL(3,2)) AS rc_swr, NULL AS historic_ecap_area, NULL AS impacted_level,
+       NULL AS impacting_area, NULL AS impacting_step, NULL AS impacted_tool, NULL AS dts_string,
+       CAST(NULL AS DECIMAL(3,2)) AS remeasure, CAST(NULL AS DOUBLE) AS min_to_close, ww
+FROM recent
+UNION
+SELECT area, NULL, ecap_template_name, ch_id, NULL, design_id, lot_id, parameter_name, process_step_name,
+       process_tool_name, process_tool_type, process_position, NULL, instance_id, NULL, instance_type, NULL,
+       observation_end_time, operator, metro_tool_name, wafer_id, special_flags, metro_step_name, chart_type,
+       violations, root_cause, rc, rc_charting, rc_equip, rc_incoming, rc_metro, rc_process, rc_none, rc_swr,
+       ecap_area, impacted_level, impacting_area, impacting_step, impacted_tool, dts_string, remeasure,
+       min_to_close, ww
+FROM historic

@@ -2,13 +2,15 @@
 
 Each query that can state its result in plain SQL has a file ``<name>.sql`` beside its plan module; tests run it on
 the same export and compare the rows with the Spark plan. Placeholders are filled from the report
-parameters.
+parameters; a placeholder ``${sql_<name>}`` takes the whole SQL of report ``<name>``, so the combined
+reports are stated over the SQL of the reports they merge.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from string import Template
 
 from waferline.config import ReportConfig
@@ -33,4 +35,6 @@ def reference_sql(name: str, cfg: ReportConfig) -> str:
         "stale_before": (cfg.as_of - dt.timedelta(days=cfg.stale_days)).strftime(fmt),
         "facility": cfg.facility_oid,
     }
+    for other in set(re.findall(r"\$\{sql_(\w+)\}", text)):
+        values[f"sql_{other}"] = reference_sql(other, cfg)
     return Template(text).substitute(values)

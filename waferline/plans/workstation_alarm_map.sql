@@ -1,0 +1,8 @@
+-- Workstation group and tool of every alarm, once per combined-report row on the same tool and
+-- area, and once when there is none: a right outer join of the combined report with the alarms.
+WITH combined AS (
+${sql_combined_report}
+)
+SELECT a.ws_group_name AS workstation, a.frame_equip_id
+FROM combined c
+RIGHT JOIN alarm_history a ON c.process_tool_name = a.frame_equip_id AND c.area = a.mfg_area_id
