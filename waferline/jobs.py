@@ -324,22 +324,27 @@ def close_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- writing jobs
 #
 # These write under the session's output folder (``spark.waferline.outputDir``, else a folder under
-# the shared checkpoint folder) and return what they wrote, read back.
+# the shared checkpoint folder), in a folder of their own per source export, and return what they
+# wrote, read back. Repeated runs over one export update its tables; another export's tables are
+# kept apart.
 
 
-def _output(spark: SparkSession, name: str) -> str:
+def _output(spark: SparkSession, source_dir: str, name: str) -> str:
+    import hashlib
     import os
 
     from waferline.session import output_root
 
-    return os.path.join(output_root(spark), name)
+    source = os.path.abspath(source_dir).rstrip("/")
+    export = f"{os.path.basename(source)}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
+    return os.path.join(output_root(spark), export, name)
 
 
 def load_workflow_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     from waferline.plans.loading import load_workflow_tables as load
 
     apply_report_conf(spark)
-    return load(spark, source_dir, _output(spark, "load"))
+    return load(spark, source_dir, _output(spark, source_dir, "load"))
 
 
 def load_alarm_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,28 +352,28 @@ def load_alarm_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     from waferline.plans.loading import merge_alarm_batch
 
     t = _tables(spark, source_dir)
-    return merge_alarm_batch(spark, t["alarm_history"], _output(spark, "alarm_feed"))
+    return merge_alarm_batch(spark, t["alarm_history"], _output(spark, source_dir, "alarm_feed"))
 
 
 def historic_review_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     from waferline.plans.refresh import merge_historic_review
 
     t, cfg = open_sources(spark, source_dir)
-    return merge_historic_review(spark, t, cfg, _output(spark, "historic_review"))
+    return merge_historic_review(spark, t, cfg, _output(spark, source_dir, "historic_review"))
 
 
 def recent_observations_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     from waferline.plans.refresh import write_recent_snapshot
 
     t, cfg = open_sources(spark, source_dir)
-    return write_recent_snapshot(spark, t, cfg, _output(spark, "recent_observations_snapshot"))
+    return write_recent_snapshot(spark, t, cfg, _output(spark, source_dir, "recent_observations_snapshot"))
 
 
 def combined_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from waferline.plans.refresh import refresh_reports
 
     t, cfg = open_sources(spark, source_dir)
-    return refresh_reports(spark, t, cfg, _output(spark, "reports"))
+    return refresh_reports(spark, t, cfg, _output(spark, source_dir, "reports"))
 
 
 def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,7 +80,9 @@ def root_cause_training(t: Tbl) -> DataFrame:
 
 
 def fit_root_cause_model(training: DataFrame) -> PipelineModel:
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    # Most one-hot categories (tools, templates) are rare; a firm L2 penalty keeps their weights
+    # near zero unless the data support them, which held-out log loss prefers over a weak one.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.3, maxIter=50)
     return Pipeline(stages=[*_encoder_stages(), lr]).fit(training)
 
 

@@ -1,0 +1,5 @@
+-- The snapshot table after one run: the recent observations of the report time, dated with its day.
+SELECT r.*, CAST(TIMESTAMP '${as_of}' AS DATE) AS snapshot_date
+FROM (
+${sql_recent_observations}
+) r

@@ -7,12 +7,18 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    With ``schema`` the table is read with those column types, partition columns included; without
+    it Spark infers partition column types from the folder names (a week label ``202633`` would come
+    back as a number)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
