@@ -1,7 +1,10 @@
 """Connected components of a bipartite graph by iterative minimum-label propagation.
 
 Each round moves labels across both sides with two joins and two aggregates (partial and final,
-so a node of very high degree is combined map-side). The driver loop only counts changed labels;
+so a node of very high degree is combined map-side), then lets every left node jump to the label of
+its label (pointer jumping), so a long chain of lots and tools converges in a number of rounds that
+grows with the logarithm of its length rather than with the length. The driver loop only counts
+changed labels;
 the label table is checkpointed every round to the shared checkpoint folder so the lineage stays
 short and a lost executor recomputes at most one round.
 """
@@ -31,12 +34,20 @@ def bipartite_components(
     for _ in range(max_rounds):
         right = edges.join(labels, left_col).groupBy(right_col).agg(F.min("component").alias("_rc"))
         back = edges.join(right, right_col).groupBy(left_col).agg(F.min("_rc").alias("_lc"))
-        nxt = labels.join(back, left_col, "left").select(
+        moved = labels.join(back, left_col, "left").select(
             left_col,
+            F.col("component").alias("_old"),
             F.least(F.col("component"), F.coalesce(F.col("_lc"), F.col("component"))).alias("component"),
-            (F.col("_lc") < F.col("component")).alias("_changed"),
         )
-        nxt = nxt.checkpoint()
+        # Every label is a left node id of the same component, so the label's own label may be
+        # taken at once.
+        parent = labels.select(F.col(left_col).alias("_p"), F.col("component").alias("_pc"))
+        nxt = moved.join(parent, moved["component"] == parent["_p"], "left").select(
+            left_col,
+            F.least(F.col("component"), F.coalesce(F.col("_pc"), F.col("component"))).alias("component"),
+            "_old",
+        )
+        nxt = nxt.withColumn("_changed", F.col("component") < F.col("_old")).drop("_old").checkpoint()
         changed = nxt.filter(F.col("_changed")).limit(1).count()
         labels = nxt.drop("_changed")
         if changed == 0:
