@@ -78,3 +78,31 @@ def test_sessionize_matches_a_sequential_scan(spark):
         want.append(cur)
     want = sorted((k, s, e, n, tuple(sorted(tags))) for k, s, e, n, tags in want)
     assert got == want
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_broadcast_only_when_rows_and_bytes_are_bounded(spark):
+    from waferline.operators.core import broadcast_if_small
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    wide = spark.range(100).withColumnRenamed("id", "k").selectExpr("k", "repeat('x', 1000) AS text")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = facts.join(broadcast_if_small(wide, max_rows=1000, max_bytes=10_000_000), "k")
+        too_wide = facts.join(broadcast_if_small(wide, max_rows=1000, max_bytes=50_000), "k")
+        too_long = facts.join(broadcast_if_small(wide, max_rows=50, max_bytes=10_000_000), "k")
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(too_wide)
+        assert "BroadcastHashJoin" not in _plan(too_long)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
