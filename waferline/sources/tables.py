@@ -85,6 +85,11 @@ def publish_view(df: DataFrame, name: str, *, replace: bool = True, global_view:
     return df
 
 
+# Newest status update per session and status table, keyed by its plan and files, so the reports
+# of one export scan the column once and a rewritten export is scanned again.
+_newest_status_update: dict[tuple, object] = {}
+
+
 def sources_as_of(spark: SparkSession, tables: Mapping[str, DataFrame]):
     """Snapshot time of a source export: midnight after the newest application status update.
 
@@ -97,7 +102,11 @@ def sources_as_of(spark: SparkSession, tables: Mapping[str, DataFrame]):
     configured = spark.conf.get("spark.waferline.asOf", None)
     if configured:
         return dt.datetime.fromisoformat(configured)
-    newest = tables["instance_status"].agg(F.max("updated_at").alias("t")).first()["t"]
+    status = tables["instance_status"]
+    key = (id(spark), status.semanticHash(), tuple(sorted(status.inputFiles())))
+    if key not in _newest_status_update:
+        _newest_status_update[key] = status.agg(F.max("updated_at").alias("t")).first()["t"]
+    newest = _newest_status_update[key]
     if newest is None:
         return dt.datetime.now(dt.UTC).replace(tzinfo=None)
     return dt.datetime.combine(newest.date() + dt.timedelta(days=1), dt.time())
