@@ -56,3 +56,33 @@ def bipartite_components(
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     right_labels = edges.join(labels, left_col).groupBy(right_col).agg(F.min("component").alias("component"))
     return labels, right_labels
+
+
+def connected_components(edges: DataFrame, left_col: str, right_col: str) -> DataFrame:
+    """(node, component) of every node of an undirected graph: the component's least node.
+
+    Alternates two steps on the edge table until it no longer changes: every node hands its larger
+    neighbours, then its smaller ones, to the least node it knows. Both are a partial aggregate and
+    an equi-join, so a node with very many neighbours is combined map-side and split by AQE, and the
+    number of rounds grows with the logarithm of the longest path.
+    """
+    checkpoint_root(edges.sparkSession)
+    u, v = F.col("u"), F.col("v")
+    links = edges.select(F.col(left_col).alias("u"), F.col(right_col).alias("v")).filter(u != v)
+    links = links.select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        both = links.unionByName(links.select(v.alias("u"), u.alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").filter(v > u).select(v.alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.explode(F.array(
+            F.struct(v.alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v"))
+        )).alias("e")).select("e.*").filter(u != v)
+        links = small.distinct().checkpoint()
+        before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+    return links.select(u.alias("node"), v.alias("component")).unionByName(
+        links.select(v.alias("node"), v.alias("component")).distinct()
+    )
