@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 
 from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
-#: Words whose ids a worker remembers; beyond that it starts afresh (about 100 MB).
-MEMO_WORDS = 500_000
-_TRAILING = b",.!?;:*#$%&|"
+#: Words whose ids a worker remembers; beyond that it starts afresh (about 250 MB).
+MEMO_WORDS = 1_500_000
+#: Marks that a word may end in; they are tokens of their own.
+_TRAILING = ",.!?;:*#$%&|"
 
 
 def tokenizer_path(path: str | None = None, name: str = WORD_BPE) -> str:
@@ -32,19 +34,27 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        letters = "abcdefghijklmnopqrstuvwxyz"
-        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        # If lower-case letters pass both steps as they are, such a word can go straight to the
-        # model; if upper case is folded and marks stand apart, words share the ids of their core.
-        self.plain = bool(
-            normal and split and normal.normalize_str(letters) == letters
-            and [w for w, _ in split.pre_tokenize_str(letters)] == [letters]
-        )
-        self.folds = self.plain and normal.normalize_str(letters.upper()) == letters
-        self.apart = self.plain and all(
-            len(split.pre_tokenize_str("a" + chr(c) * 2)) == 2 for c in _TRAILING
+        self.model = self.tokenizer.model
+        self.table = self._letter_table()
+        self.plain = re.compile(f"[{''.join(map(chr, self.table))}]+").fullmatch if self.table else lambda word: None
+        self.apart = bool(self.table) and all(
+            len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a" + mark * 2)) == 2 for mark in _TRAILING
         )
 
+    def _letter_table(self) -> dict[int, str]:
+        """What the steps before the model make of each Latin letter.
+
+        Empty if they don't keep letters together. Letters below U+0300 never combine with each other, so
+        a word of such letters can be translated by this table and go straight to the model.
+        """
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not (normal and split):
+            return {}
+        folded = {c: normal.normalize_str(chr(c)) for c in range(65, 0x300) if chr(c).isalpha()}
+        table = {c: made[0][0] for c, f in folded.items() if len(f) == 1 and len(made := split.pre_tokenize_str(f)) == 1}
+        whole = split.pre_tokenize_str("".join(folded[c] for c in table))
+        return table if [w for w, _ in whole] == ["".join(table.values())] else {}
+
     def encode(self, text: str) -> bytes:
         """Ids as the tokenizer itself gives them."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -52,20 +62,13 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        if word.isalpha():  # ASCII letters only
-            lower = word.lower()
-            if self.plain and lower == word:
-                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word.decode())]).tobytes()
-            elif self.folds:
-                ids = self[lower]
-            else:
-                ids = self.encode(word.decode())
+        text = word.decode()
+        if self.plain(text):
+            ids = array("I", [t.id for t in self.model.tokenize(text.translate(self.table))]).tobytes()
+        elif self.apart and text[-1] in _TRAILING and self.plain(core := text.rstrip(_TRAILING)):
+            ids = self[core.encode()] + self[text[len(core):].encode()]
         else:
-            core = word.rstrip(_TRAILING) if self.apart else word
-            if core != word and core.isalpha():
-                ids = self[core] + self[word[len(core):]]
-            else:
-                ids = self.encode(word.decode())
+            ids = self.encode(text)
         self[word] = ids
         return ids
 
