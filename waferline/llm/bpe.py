@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from waferline.llm.batches import slices, texts
 from waferline.llm.gear import cut_points
@@ -80,14 +82,24 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """Adds ``decoded``, the tokenizer's text for ``ids`` with special tokens written out."""
+    """Adds ``decoded``, the tokenizer's text for ``ids`` with special tokens written out; null: none.
+
+    A tokenizer without a decoder of its own joins its tokens by blanks, which Arrow does for a whole
+    batch at once.
+    """
     path = tokenizer_path(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_ids(path).tokenizer
+        tokenizer = Tokenizer.from_file(path)
+        tokens = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
         for batch in slices(batches, 200):
-            found = tokenizer.decode_batch([x or [] for x in batch.column("ids").to_pylist()], skip_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], ["doc_id", "ids", "decoded"])
+            ids = pc.fill_null(batch.column("ids"), pa.scalar([], pa.list_(pa.int32())))
+            if tokenizer.decoder is None:
+                ends = pc.subtract(ids.offsets, ids.offsets[0])
+                found = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids.flatten())), " ")
+            else:
+                found = pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
