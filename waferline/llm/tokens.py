@@ -15,8 +15,8 @@ from array import array
 from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
-#: Words whose ids a worker remembers; beyond that it starts afresh (about 190 MB).
-MEMO_WORDS = 1_100_000
+#: Words whose ids a worker remembers; beyond that it starts afresh (about 90 MB).
+MEMO_WORDS = 500_000
 #: Marks that a word may end in; they are tokens of their own.
 _TRAILING = ",.!?;:*#$%&|"
 
