@@ -68,6 +68,9 @@ def search(query_ids, queries, floors, ids, vectors, turn, k: int):
     rotated = queries @ turn
     rest = np.sqrt((rotated[:, head:] ** 2).sum(1))
     length = np.sqrt((rotated**2).sum(1))
+    # Products of whole numbers are exact as floats below 2 ** 53, and far faster.
+    safe = length.max(initial=0) * np.sqrt((vectors[:1].astype(float) ** 2).sum()) < 2**52
+    exact = queries.astype(float) if safe else queries
     empty = np.empty(0, np.int64)
     best, floors = (empty, empty, empty), floors.copy()
     for at in range(0, len(ids), BLOCK):
@@ -80,14 +83,13 @@ def search(query_ids, queries, floors, ids, vectors, turn, k: int):
         slack = np.sqrt((side[:, head:] ** 2).sum(1))
         for some in np.array_split(live, len(live) // 1024 + 1):
             bound = rotated[some, :head] @ side[:, :head].T + rest[some, None] * slack
-            i, j = np.nonzero(bound * (1 + np.sign(bound) * 1e-9) + 1e-3 >= floors[some, None])
-            i = some[i]
+            near = bound * (1 + np.sign(bound) * 1e-9) + 1e-3 >= floors[some, None]
+            columns = np.flatnonzero(near.any(0))
+            scores = exact[some] @ block[columns].astype(exact.dtype).T
+            i, j = np.nonzero(near[:, columns] & (scores >= floors[some, None]))
+            scores, i, j = scores[i, j].astype(np.int64), some[i], columns[j]
             other = query_ids[i] != names[j]
-            i, j = i[other], j[other]
-            scores = np.concatenate([
-                np.einsum("ij,ij->i", queries[i[s:s + 65536]], block[j[s:s + 65536]]) for s in range(0, len(i), 65536)
-            ] or [empty])
-            best = _best(k, best, (i, names[j], scores))
+            best = _best(k, best, (i[other], names[j[other]], scores[other]))
         q, _, scores = best
         last = np.flatnonzero(np.r_[q[1:] != q[:-1], True]) if len(q) else empty
         full = last[np.bincount(q, minlength=len(floors))[q[last]] >= k] if len(q) else empty
