@@ -262,6 +262,10 @@ def channel_violation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.channel_violation_counts(_tables(spark, source_dir))
 
 
+def channel_excursion_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.channel_excursion_trend(_tables(spark, source_dir))
+
+
 def operator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.operator_workload(_tables(spark, source_dir))
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from waferline.session import file_state
+
 # A dimension side is broadcast only when one bounded pass proves it has at most this many rows
 # and, laid out as Spark rows, at most this many bytes; larger sides are left to the planner
 # (sort-merge join, or a runtime broadcast chosen by AQE from measured shuffle sizes).
@@ -21,7 +23,7 @@ _FIXED_BYTES = {
     T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.DecimalType: 16,
 }
 
-# Proven decisions per session, keyed by the side's semantic plan and the files it reads, so a
+# Proven decisions per session, keyed by the side's semantic plan and the state of the files it reads, so a
 # dimension used by several steps of one report is measured once and a rewritten file is measured
 # again.
 _decisions: dict[tuple, bool] = {}
@@ -49,7 +51,7 @@ def broadcast_if_small(
     """
     if df.isStreaming:
         return df
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows, max_bytes)
+    key = (id(df.sparkSession), df.semanticHash(), file_state(df), max_rows, max_bytes)
     small = _decisions.get(key)
     if small is None:
         fields = df.schema.fields

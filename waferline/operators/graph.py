@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from waferline.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def bipartite_components(
-    left: DataFrame, edges: DataFrame, left_col: str, right_col: str, max_rounds: int = MAX_ROUNDS
+    left: DataFrame, edges: DataFrame, left_col: str, right_col: str
 ) -> tuple[DataFrame, DataFrame]:
     """Label every left node and every right node with the least left id of its component.
 
@@ -31,7 +29,7 @@ def bipartite_components(
     checkpoint_root(spark)
     edges = edges.select(left_col, right_col).checkpoint()
     labels = left.select(left_col, F.col(left_col).alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         right = edges.join(labels, left_col).groupBy(right_col).agg(F.min("component").alias("_rc"))
         back = edges.join(right, right_col).groupBy(left_col).agg(F.min("_rc").alias("_lc"))
         moved = labels.join(back, left_col, "left").select(
@@ -52,8 +50,6 @@ def bipartite_components(
         labels = nxt.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     right_labels = edges.join(labels, left_col).groupBy(right_col).agg(F.min("component").alias("component"))
     return labels, right_labels
 

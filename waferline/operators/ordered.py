@@ -31,24 +31,28 @@ def collapse_paths(
     label: str,
     sep: str = ">",
     partitions: int | None = None,
+    same: str | None = None,
 ) -> DataFrame:
     """Per key, the labels in order joined by ``sep``, with consecutive repeats collapsed.
 
+    Rows repeat if they are equal in ``same`` (by default the label itself), which is never null.
+
     Returns (key, path). Inside each chunk a lag drops repeats; each chunk then becomes one string
     with its first and last label, and per key the chunk strings are glued in order, dropping a
     chunk's first label when it repeats the previous chunk's last one.
     """
-    c = range_chunks(df.select(key, *order, label), [key], order, partitions)
+    rows = df.select(key, *order, label, F.col(same or label).cast("string").alias("_same"))
+    c = range_chunks(rows, [key], order, partitions)
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
-    c = c.withColumn("_prev", F.lag(label).over(w)).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(label)))
-    packed = F.array_sort(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(label).alias("_l"))))
+    c = c.withColumn("_prev", F.lag("_same").over(w)).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("_same")))
+    packed = F.array_sort(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(label).alias("_l"), "_same")))
     pieces = c.groupBy(key, CHUNK).agg(packed.alias("_items"))
     labels = F.transform("_items", lambda x: x["_l"])
     pieces = pieces.select(
         key,
         F.col("_items")[0].alias("_first_item"),
-        F.element_at(labels, 1).alias("_first"),
-        F.element_at(labels, -1).alias("_last"),
+        F.element_at("_items", 1)["_same"].alias("_first"),
+        F.element_at("_items", -1)["_same"].alias("_last"),
         F.array_join(labels, sep).alias("_path"),
         F.array_join(F.slice(labels, 2, F.greatest(F.size(labels) - 1, F.lit(0))), sep).alias("_rest"),
         (F.size(labels) > 1).alias("_has_rest"),

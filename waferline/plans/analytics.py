@@ -123,6 +123,25 @@ def channel_violation_counts(t: Tbl) -> DataFrame:
     return per.join(names, "ch_id", "left").select("ch_id", "ww", "ch_name", "observations")
 
 
+def channel_excursion_trend(t: Tbl) -> DataFrame:
+    """Samples per SPC channel and start week of their run: how many have violations, and their mean
+    value, so a drifting channel shows before observations pile up.
+
+    Samples that are equal in every column count once; those without a run or a week are left out, and
+    null and NaN values are left out of the mean.
+    """
+    runs = t["wf_instance"].select(F.col("id_").alias("instance_id"), "start_")
+    weeks = W.week_label_of_start(t, runs, "start_", ("mfg_ww_seq_no", "ww"))
+    samples = t["spc_sample"].distinct().select(
+        "instance_id", "ch_id", F.nanvl("sample_value", F.lit(None)).alias("_value"),
+        (F.trim(F.coalesce("violations", F.lit(""))) != "").cast("long").alias("_flagged"),
+    )
+    return samples.join(weeks, "instance_id").groupBy("ch_id", "mfg_ww_seq_no", "ww").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("_flagged").alias("flagged"),
+        F.avg("_flagged").alias("flagged_share"), F.avg("_value").alias("mean_value"),
+    )
+
+
 def operator_workload(t: Tbl) -> DataFrame:
     """Completed observations per operator (each distinct operator value of a run, or
     'Not Assigned'), with their mean minutes to close."""

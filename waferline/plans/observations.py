@@ -1,10 +1,9 @@
 """The observation reports: recent, historic, their combined merge and their union.
 
-Row multiplicity follows the workflow tables: a run's rows repeat once per token of the run, per
-``operator`` variable row, per qualifying child investigation and per milestone visit. Where a
-joined relation only repeats rows and adds no column (tokens, milestone visits) it is
-pre-aggregated to a count per run and the rows are repeated after a many-to-one join, so a run
-with very many tokens or visits never produces a skewed many-to-many join.
+The recent report repeats a run's samples once per token of the run: tokens are pre-aggregated to a
+count per run and the rows repeated after a many-to-one join, so a run with very many tokens never
+produces a skewed many-to-many join. The historic review has one row per run: whatever a run has
+several of (operators, investigations, first samples) is aggregated before it is joined.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from waferline.operators.core import (
     align,
     broadcast_if_small,
     full_outer_reconcile,
+    latest_per_key,
     repeat_rows,
     row_multiplicity,
     union_distinct,
@@ -128,36 +128,36 @@ HISTORIC_COLUMNS = (
 
 
 def historic_review(t: Tbl, cfg: ReportConfig | None = None) -> DataFrame:
-    """First sample of every completed, non-disposition observation run, with its investigations.
+    """One row for every completed, non-disposition observation run that has a first sample.
 
-    Labelled with the work week of the run's start; no time limit. Root causes come from child
-    investigations (one row per child), visits and bypass metrics become 1.00/0.00 flags, missing
-    variables get defaults and the run's minutes to close are computed (-1 without an end).
+    Labelled with the work week of the run's start; no time limit. Of several operators the greatest
+    name counts, of several rows of the first sample the greatest. Several child investigations are
+    taken together: the newest id, and for every output the greatest value, so a flag is 1.00 if it is
+    for any of them. Missing variables get defaults and the run's minutes to close are computed (-1
+    without an end).
     """
     runs = W.observation_runs(t).filter(F.locate(DISPOSITION_MARKER, F.col("template_name")) == 0)
     status = t["instance_status"].filter(F.col("status") == COMPLETED_STATUS).select("instance_id")
     first = W.observation_samples(t).filter(F.col("seq_num") == 1).join(_channels(t), "ch_id")
+    first = latest_per_key(first, ["instance_id"], ["ch_id"])
     operators = (
         t["wf_variable"]
         .filter(F.col("name_") == "operator")
-        .select(F.col("processinstance_").alias("instance_id"), F.col("stringvalue_").alias("_operator"))
+        .groupBy(F.col("processinstance_").alias("instance_id"))
+        .agg(F.max("stringvalue_").alias("_operator"))
     )
-    visits = row_multiplicity(W.join_milestone(t), "instance_id", "_visits")
     iv = W.pivot_variables(t).withColumnRenamed("processinstance_", "instance_id").withColumnRenamed(
         "area", "impact_area"
     )
     kids = W.children_with_outputs(t).withColumnRenamed("parent_instance_id", "instance_id")
+    kids = kids.groupBy("instance_id").agg(*[F.max(c).alias(c) for c in kids.columns if c != "instance_id"])
     rows = (
         runs.join(status, "instance_id")
         .join(first, "instance_id")
-        .join(_token_counts(t), "instance_id", "left")
-        .join(visits, "instance_id", "left")
         .join(operators, "instance_id", "left")
         .join(iv, "instance_id", "left")
         .join(kids, "instance_id", "left")
     )
-    rows = rows.withColumn("_n", F.coalesce(F.col("_tokens"), F.lit(1)) * F.coalesce(F.col("_visits"), F.lit(1)))
-    rows = repeat_rows(rows.drop("_tokens", "_visits"), "_n")
     rows = join_calendar_range(rows, "start_", t["mfg_week"], ("ww",))
     na = F.lit("NA")
     return rows.select(

@@ -42,7 +42,7 @@ def process_variants(t: Tbl, partitions: int | None = None) -> DataFrame:
     """Runs per template and variant: the ordered path of nodes the run's root token left.
 
     The path orders the root token's node-leave rows by leave time then log id, names each node
-    ('?' if unknown), collapses consecutive repeats and joins the names with '>'; runs without
+    ('?' if unknown), collapses consecutive repeats of one node and joins the names with '>'; runs without
     such rows have the empty variant. Paths are built by ``collapse_paths``, which splits a long
     looping token over several tasks.
     """
@@ -51,9 +51,9 @@ def process_variants(t: Tbl, partitions: int | None = None) -> DataFrame:
     leaves = _node_leaves(t).select("token_", "node_", "leave_", "id_").join(roots, "token_", "left_semi")
     nodes = broadcast_if_small(W.template_nodes(t).select("node_id", "node_name"))
     named = leaves.join(nodes, leaves["node_"] == nodes["node_id"], "left").select(
-        "token_", "leave_", "id_", F.coalesce(F.col("node_name"), F.lit("?")).alias("_name")
+        "token_", "leave_", "id_", "node_", F.coalesce(F.col("node_name"), F.lit("?")).alias("_name")
     )
-    paths = collapse_paths(named, "token_", ["leave_", "id_"], "_name", ">", partitions)
+    paths = collapse_paths(named, "token_", ["leave_", "id_"], "_name", ">", partitions, same="node_")
     out = runs.join(paths, runs["roottoken_"] == paths["token_"], "left").select(
         "template_name", F.coalesce(F.col("path"), F.lit("")).alias("variant")
     )

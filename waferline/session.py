@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the reports rely on: wall-clock timestamps are read in UTC, AQE re-plans joins and
 # splits skewed partitions at run time.
@@ -55,6 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def file_state(df: DataFrame) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of change of the files that ``df`` reads: it differs once one is replaced."""
+    sc = df.sparkSession.sparkContext
+    found = []
+    for name in sorted(df.inputFiles()):
+        path = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(name))
+        status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(found)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
     root = checkpoint_root(spark)

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waferline.session import file_state
 from waferline.sources.schemas import SCHEMAS
 
 
@@ -85,7 +86,7 @@ def publish_view(df: DataFrame, name: str, *, replace: bool = True, global_view:
     return df
 
 
-# Newest status update per session and status table, keyed by its plan and files, so the reports
+# Newest status update per session and status table, keyed by its plan and the state of its files, so the reports
 # of one export scan the column once and a rewritten export is scanned again.
 _newest_status_update: dict[tuple, object] = {}
 
@@ -103,7 +104,7 @@ def sources_as_of(spark: SparkSession, tables: Mapping[str, DataFrame]):
     if configured:
         return dt.datetime.fromisoformat(configured)
     status = tables["instance_status"]
-    key = (id(spark), status.semanticHash(), tuple(sorted(status.inputFiles())))
+    key = (id(spark), status.semanticHash(), file_state(status))
     if key not in _newest_status_update:
         _newest_status_update[key] = status.agg(F.max("updated_at").alias("t")).first()["t"]
     newest = _newest_status_update[key]
