@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from waferline.session import checkpoint_root
 from waferline.sources.schemas import SCHEMAS, TABLE_NAMES
-from waferline.sources.sinks import overwrite_partitions, read_if_exists
+from waferline.sources.sinks import read_partitions, replace_partitions
 from waferline.sources.tables import read_table
 
 # Columns that must be filled for a row to be loaded, per source table.
@@ -90,7 +90,7 @@ def load_summary(spark: SparkSession, target_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows_written")
         ).select(F.lit(name).alias("table_name"), "rows_written")
         written = part if written is None else written.unionByName(part)
-    rejects = read_if_exists(spark, os.path.join(target_dir, "quarantine"))
+    rejects = read_partitions(spark, os.path.join(target_dir, "quarantine"))
     if rejects is None:
         rejected = spark.createDataFrame([], "table_name string, rows_quarantined bigint")
     else:
@@ -113,15 +113,16 @@ def merge_alarm_batch(spark: SparkSession, batch: DataFrame, table_path: str) ->
     merge is idempotent: loading a batch twice, in any order with other batches, or again after a
     stopped run, gives the same table. Only the issue dates in the batch are read back (a
     broadcast of the batch's few dates lets dynamic partition pruning skip the others) and
-    rewritten; the merged rows are checkpointed before the overwrite so the rewrite never reads
-    files it is replacing. Returns the table's alarm columns.
+    written anew beside the old ones, which count until the new ones are complete. Returns the table's
+    alarm columns.
     """
     checkpoint_root(spark)
     incoming = batch.select(*ALARM_COLUMNS).withColumn("issue_date", F.to_date("issue_datetime"))
-    existing = read_if_exists(spark, table_path)
+    existing = read_partitions(spark, table_path)
     if existing is not None:
         dates = F.broadcast(incoming.select("issue_date").distinct())
         incoming = incoming.unionByName(existing.join(dates, "issue_date").select(*incoming.columns))
     merged = incoming.dropDuplicates(["alarm_id"]).checkpoint()
-    overwrite_partitions(merged, table_path, "issue_date")
-    return spark.read.parquet(table_path).select(*ALARM_COLUMNS)
+    replace_partitions(merged, table_path, "issue_date")
+    found = read_partitions(spark, table_path)
+    return merged.select(*ALARM_COLUMNS) if found is None else found.select(*ALARM_COLUMNS)

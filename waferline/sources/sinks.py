@@ -2,45 +2,61 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet.
+def _names(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order of name."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def _current(spark: SparkSession, path: str) -> dict[str, str]:
+    """Partition folder name -> run that wrote its current rows, from the newest complete listing."""
+    done = _names(spark, f"{path}/listings/*/_SUCCESS")
+    if not done:
+        return {}
+    rows = spark.read.schema("partition string, run string").parquet(done[-1].removesuffix("/_SUCCESS")).collect()
+    return {r["partition"]: r["run"] for r in rows}
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table that ``replace_partitions`` keeps at ``path``, or None when it has no rows yet.
 
     With ``schema`` the table is read with those column types, partition columns included; without
     it Spark infers partition column types from the folder names (a week label ``202633`` would come
     back as a number)."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    folders = [f"{path}/data/run={run}/{part}" for part, run in _current(spark, path).items()]
+    if not folders:
+        return None
+    reader = spark.read.option("basePath", f"{path}/data")
+    return (reader if schema is None else reader.schema(schema)).parquet(*folders).drop("run")
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str, emptied: Iterable = ()) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable = ()) -> None:
     """Replace the partitions ``column=value`` present in ``df`` and leave all others untouched.
 
-    Dynamic partition overwrite only rewrites partitions that receive rows, so ``emptied`` lists
-    values whose partition must end up with no rows; each is overwritten with an empty frame.
-    ``df`` must not be lazily derived from files under ``path`` (checkpoint it first).
+    The rows go to a new folder, and then a new listing of the current folders is written. Readers use
+    the newest complete listing, so a run that stops at any point changes nothing, and the replaced
+    files stay for readers still on them. ``emptied`` lists values that have no rows unless ``df`` does.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-    empty = df.limit(0).drop(column)
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    df.write.partitionBy(column).parquet(f"{path}/data/run={run}")
+    current = _current(spark, path)
     for value in emptied:
-        empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+        current.pop(f"{column}={value}", None)
+    current |= {name.rsplit("/", 1)[-1]: run for name in _names(spark, f"{path}/data/run={run}/{column}=*")}
+    started = _names(spark, f"{path}/listings/*")
+    number = int(started[-1].rsplit("/", 1)[-1]) + 1 if started else 0
+    listing = spark.createDataFrame(list(current.items()), "partition string, run string")
+    listing.coalesce(1).write.parquet(f"{path}/listings/{number:010d}")
 
 
 def publish_table(spark: SparkSession, name: str, path: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waferline.session import checkpoint_root
-from waferline.sources.sinks import overwrite_partitions, read_if_exists
+from waferline.sources.sinks import read_partitions, replace_partitions
 
 POSITION_COLUMNS = ("token_", "node_", "leave_", "log_id")
 DEFAULT_BUCKETS = 64
@@ -34,12 +34,12 @@ def newest_leave_per_token(log: DataFrame) -> DataFrame:
 def merge_positions(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge a batch of log rows into the position table at ``table_path``.
 
-    Only the token buckets present in the batch are read back and rewritten; the merged rows are
-    checkpointed first so the overwrite never reads the files it replaces.
+    Only the token buckets present in the batch are read back and written anew; the old ones count until
+    the new ones are complete, so a batch that is stopped and replayed loses no token.
     """
     checkpoint_root(spark)
     fresh = newest_leave_per_token(batch).withColumn("bucket", F.pmod(F.xxhash64("token_"), F.lit(buckets)))
-    stored = read_if_exists(spark, table_path)
+    stored = read_partitions(spark, table_path)
     rows = fresh
     if stored is not None:
         touched = F.broadcast(fresh.select("bucket").distinct())
@@ -49,7 +49,7 @@ def merge_positions(spark: SparkSession, batch: DataFrame, table_path: str, buck
         "token_", F.col("_b.node_").alias("node_"), F.col("_b.leave_").alias("leave_"),
         F.col("_b.log_id").alias("log_id"), "bucket",
     ).checkpoint()
-    overwrite_partitions(merged, table_path, "bucket")
+    replace_partitions(merged, table_path, "bucket")
 
 
 def start_token_position_stream(
@@ -67,4 +67,8 @@ def start_token_position_stream(
 
 
 def read_positions(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*POSITION_COLUMNS)
+    """The newest position of every token that has left a node so far."""
+    found = read_partitions(spark, table_path)
+    if found is None:
+        return spark.createDataFrame([], "token_ long, node_ long, leave_ timestamp_ntz, log_id long")
+    return found.select(*POSITION_COLUMNS)
