@@ -266,6 +266,12 @@ def channel_excursion_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.channel_excursion_trend(_tables(spark, source_dir))
 
 
+def source_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans.links import source_link_audit as audit
+
+    return audit(_tables(spark, source_dir))
+
+
 def operator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.operator_workload(_tables(spark, source_dir))
 
