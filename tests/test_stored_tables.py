@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waferline.config import ReportConfig
+from waferline.plans.equipment import write_equipment_tables
 from waferline.plans.loading import merge_alarm_batch
 from waferline.plans.observations import historic_review
 from waferline.plans.refresh import merge_historic_review, write_recent_snapshot
@@ -64,3 +65,13 @@ def test_snapshots_of_two_dates(spark, tables, tmp_path):
     for day in (dt.datetime(2026, 12, 1), dt.datetime(2027, 1, 1), dt.datetime(2026, 12, 1)):
         found = write_recent_snapshot(spark, tables, ReportConfig(as_of=day), path)
     assert found.select("snapshot_date").distinct().count() == 2
+
+
+def test_equipment_tables_are_written_flat(spark, tables, tmp_path):
+    found = write_equipment_tables(spark, tables, str(tmp_path / "equipment"))
+    source = tables["equipment_snapshot"]
+    entries = source.select(F.sum(F.greatest(F.coalesce(F.size("workstations"), F.lit(0)), F.lit(1)))).first()[0]
+    notes = source.select(F.sum(F.coalesce(F.size("event_notes"), F.lit(0)))).first()[0]
+    written = {name: spark.read.parquet(str(tmp_path / "equipment" / name)).count() for name in ("tools", "assignments", "notes")}
+    assert written == {"tools": source.count(), "assignments": entries, "notes": notes}
+    assert found.count() == entries

@@ -9,6 +9,9 @@ writing jobs return what they wrote, read back).
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline.config import MAIN_FACILITY_OID, ReportConfig
@@ -204,7 +207,9 @@ def equipment_state_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def equipment_snapshot_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
-    return E.equipment_snapshot_flatten(_tables(spark, source_dir))
+    """Write the flat equipment tables of this run and return the tool assignments."""
+    folder = os.path.join(_output(spark, source_dir, "equipment"), f"run-{uuid.uuid4().hex}")
+    return E.write_equipment_tables(spark, _tables(spark, source_dir), folder)
 
 
 # ----------------------------------------------------------------------------- alarms

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline.config import (
@@ -139,3 +139,12 @@ def hours_in_state_legacy(t: Tbl, cfg: ReportConfig) -> DataFrame:
     the legacy figure)."""
     e = t["equipment_snapshot"]
     return e.select("equip_oid", TC.legacy_hours_in_state("current_equip_state_datetime", cfg.as_of).alias("legacy_hours"))
+
+
+def write_equipment_tables(spark: SparkSession, t: Tbl, folder: str) -> DataFrame:
+    """Write the flat tables ``tools``, ``assignments`` and ``notes`` into ``folder``, which must be new,
+    and return the assignments as written."""
+    tables = {"tools": equipment_tools(t), "notes": equipment_notes(t), "assignments": equipment_snapshot_flatten(t)}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    return spark.read.schema(tables["assignments"].schema).parquet(f"{folder}/assignments")
