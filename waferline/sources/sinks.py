@@ -48,7 +48,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable
     files stay for readers still on them. ``emptied`` lists values that have no rows unless ``df`` does.
     """
     spark, run = df.sparkSession, uuid.uuid4().hex
-    df.write.partitionBy(column).parquet(f"{path}/data/run={run}")
+    # Rows of one value go to few files; Spark splits values with very many rows.
+    df.hint("rebalance", column).write.partitionBy(column).parquet(f"{path}/data/run={run}")
     current = _current(spark, path)
     for value in emptied:
         current.pop(f"{column}={value}", None)
