@@ -10,13 +10,13 @@ from collections import Counter
 
 import duckdb
 
-from waferline.sources.schemas import TABLE_NAMES
+from waferline.sources.schemas import SCHEMAS
 
 
 def duckdb_rows(source_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

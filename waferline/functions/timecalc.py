@@ -64,7 +64,3 @@ def serial_day(ts: Column | str) -> Column:
 def time_of_day(ts: Column | str) -> Column:
     """Time of day cut to whole seconds, 'HH:mm:ss'."""
     return F.date_format(_col(ts), "HH:mm:ss")
-
-
-def midnight_minus_days(as_of: dt.datetime, days: int) -> dt.datetime:
-    return dt.datetime.combine(as_of.date() - dt.timedelta(days=days), dt.time())

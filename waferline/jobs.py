@@ -19,7 +19,9 @@ from waferline.plans import alarms as A
 from waferline.plans import analytics as N
 from waferline.plans import equipment as E
 from waferline.plans import observations as O
+from waferline.plans import past_cases as C
 from waferline.plans import process as P
+from waferline.plans import tool_states as S
 from waferline.plans import workflow as W
 from waferline.session import apply_report_conf
 from waferline.sources.tables import Tables, sources_as_of
@@ -301,6 +303,31 @@ def lot_tool_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.lot_tool_components(_tables(spark, source_dir))
 
 
+def root_cause_recurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.root_cause_recurrence(_tables(spark, source_dir))
+
+
+def similar_past_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.similar_past_cases(_tables(spark, source_dir))
+
+
+# ----------------------------------------------------------------------------- tool states
+
+
+def tool_downtime_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
+    t, cfg = open_sources(spark, source_dir)
+    return S.tool_downtime_weeks(t, cfg)
+
+
+def tool_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    t, cfg = open_sources(spark, source_dir)
+    return S.tool_reliability(t, cfg)
+
+
+def alarm_storm_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.alarm_storm_recovery(_tables(spark, source_dir))
+
+
 # ----------------------------------------------------------------------------- process mining
 
 

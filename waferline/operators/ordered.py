@@ -123,3 +123,45 @@ def sessionize(
         F.array_distinct(F.flatten(F.collect_list("tags"))).alias("tags"),
     )
     return inner.unionByName(merged.drop("_gid"))
+
+
+def along_time(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    total: Sequence[str] = (),
+    greatest: Sequence[str] = (),
+    least: Sequence[str] = (),
+) -> DataFrame:
+    """Sum up, for each row, what comes before and after it among the rows of its key.
+
+    ``order`` starts with a timestamp that is never null; keys may be null. Adds ``total_<c>`` and
+    ``greatest_<c>`` over the earlier rows of the key and ``least_<c>`` over the later ones. Rows are
+    compared only with those of the same hour, and hours by one row each, so a hot key spreads over its hours.
+    """
+
+    def around(by: Sequence[str], columns: Sequence[str]) -> dict[str, Column]:
+        w = Window.partitionBy(*by)
+        # Later rows are read as earlier ones in descending order: such frames grow row by row.
+        before = w.orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
+        after = w.orderBy(*[F.desc(c) for c in columns]).rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            {f"total_{c}": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in total}
+            | {f"greatest_{c}": F.max(c).over(before) for c in greatest}
+            | {f"least_{c}": F.min(c).over(after) for c in least}
+        )
+
+    rows = df.withColumn("_hour", F.date_trunc("hour", order[0]))
+    hours = rows.groupBy(*keys, "_hour").agg(
+        *[F.sum(c).alias(c) for c in total], *[F.max(c).alias(c) for c in greatest], *[F.min(c).alias(c) for c in least]
+    )
+    other = {name: value.alias(f"_{name}") for name, value in around(keys, ["_hour"]).items()}
+    hours = hours.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_hour").alias("_key_hour"), *other.values())
+    rows = rows.withColumns(around([*keys, "_hour"], order))
+    same = F.col("_hour") == F.col("_key_hour")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    both = {"total": lambda a, b: a + b, "greatest": F.greatest, "least": F.least}
+    return rows.join(hours, same).select(
+        *df.columns, *[both[n.split("_")[0]](F.col(n), F.col(f"_{n}")).alias(n) for n in other]
+    )

@@ -18,7 +18,7 @@ from waferline.config import ALARM_AREA, ALARM_CATEGORIES, ALARM_LEVEL, ReportCo
 from waferline.functions import text as X
 from waferline.functions import timecalc as TC
 from waferline.operators.core import repeat_rows
-from waferline.operators.ordered import sessionize
+from waferline.operators.ordered import along_time, sessionize
 from waferline.plans import workflow as W
 
 Tbl = Mapping[str, DataFrame]
@@ -166,36 +166,35 @@ def alarm_storm_sessions(t: Tbl, gap_seconds: int = STORM_GAP_SECONDS, min_alarm
 def alarm_observation_link(t: Tbl, hours: int = 24) -> DataFrame:
     """Alarms on a run's process tool in the ``hours`` before the run started.
 
-    Pairs (run, tool) meet alarms on (tool, issue day) for the two days the window can touch, with
-    the exact time range as a residual, so no tool's alarms are paired with all of its runs.
+    The tool's alarms are counted along time, and each run reads the count at both ends of its hours, so runs
+    and alarms of a noisy tool are never paired.
     """
-    runs = W.observation_runs(t).select("instance_id", "start_")
-    tools = (
-        t["spc_sample"]
-        .filter(F.col("exval_07").isNotNull())
-        .select("instance_id", F.col("exval_07").alias("process_tool_name"))
-        .distinct()
+    tools = t["spc_sample"].filter(F.col("exval_07").isNotNull()).select("instance_id", F.col("exval_07").alias("tool"))
+    runs = W.observation_runs(t).select("instance_id", "start_").join(tools.distinct(), "instance_id")
+    none = F.lit(0).cast("bigint")
+    # Alarms at either end count: at one time, the first end comes before the alarms and the last one after.
+    ends = [
+        runs.select("instance_id", "tool", at.alias("at"), F.lit(place).alias("place"), none.alias("alarms"),
+                    none.alias("level1"), F.lit(None).cast("timestamp_ntz").alias("issued"))
+        for place, at in ((0, F.col("start_") - F.expr(f"INTERVAL {hours} HOURS")), (2, F.col("start_")))
+    ]
+    once = distinct_alarms(t, "frame_equip_id", "issue_datetime", "flag_level_id").select(
+        F.lit(None).cast("bigint").alias("instance_id"),
+        F.col("frame_equip_id").alias("tool"),
+        F.col("issue_datetime").alias("at"),
+        F.lit(1).alias("place"),
+        F.lit(1).cast("bigint").alias("alarms"),
+        F.when(F.col("flag_level_id") == ALARM_LEVEL, 1).otherwise(0).cast("bigint").alias("level1"),
+        F.col("issue_datetime").alias("issued"),
     )
-    pairs = runs.join(tools, "instance_id")
-    pairs = pairs.withColumn(
-        "_day", F.explode(F.sequence(F.to_date(F.col("start_") - F.expr(f"INTERVAL {hours} HOURS")), F.to_date("start_")))
-    )
-    once = distinct_alarms(t, "frame_equip_id", "issue_datetime", "flag_level_id").withColumn(
-        "_day", F.to_date("issue_datetime")
-    )
-    lo = F.col("start_") - F.expr(f"INTERVAL {hours} HOURS")
-    cond = (
-        (pairs["process_tool_name"] == once["frame_equip_id"])
-        & (pairs["_day"] == once["_day"])
-        & (once["issue_datetime"] >= lo)
-        & (once["issue_datetime"] <= pairs["start_"])
-    )
-    m = pairs.join(once, cond)
-    return m.groupBy("instance_id", "process_tool_name").agg(
-        F.count(F.lit(1)).alias("alarms"),
-        F.count(F.when(F.col("flag_level_id") == ALARM_LEVEL, F.lit(1))).alias("level1_alarms"),
-        F.max("issue_datetime").alias("last_alarm"),
+    events = once.filter(F.col("tool").isNotNull()).unionByName(ends[0]).unionByName(ends[1])
+    seen = along_time(events, ["tool"], ["at", "place"], total=["alarms", "level1"], greatest=["issued"])
+    found = seen.filter(F.col("place") != 1).groupBy("instance_id", F.col("tool").alias("process_tool_name")).agg(
+        (F.max("total_alarms") - F.min("total_alarms")).alias("alarms"),
+        (F.max("total_level1") - F.min("total_level1")).alias("level1_alarms"),
+        F.max("greatest_issued").alias("last_alarm"),
     )
+    return found.filter(F.col("alarms") > 0)
 
 
 def workstation_alarm_map(combined: DataFrame, t: Tbl) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve source tables.
+"""Declared schemas of the source tables.
 
 Times are site wall-clock timestamps without a zone, so they are ``timestamp_ntz``.
 """
@@ -75,22 +75,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("flag_level_id", _str), ("default_text", _str), ("issue_details", _str),
         ("issue_datetime", _ntz), ("loaded_at", _ntz),
     ),
+    "equipment_state_history": _struct(
+        ("state_change_id", _long), ("equip_id", _str), ("semi_state_id", _str), ("equip_state_id", _str),
+        ("state_begin_datetime", _ntz), ("state_end_datetime", _ntz), ("equip_state_emp_no", _long),
+    ),
 }
 
-# Columns a row must carry to be usable; rows missing one are quarantined by the curated load.
-REQUIRED: dict[str, tuple[str, ...]] = {
-    "wf_definition": ("id_",),
-    "wf_instance": ("id_", "processdefinition_", "roottoken_"),
-    "wf_token": ("id_", "processinstance_"),
-    "wf_log": ("id_", "token_"),
-    "wf_variable": ("id_", "processinstance_", "name_"),
-    "instance_status": ("instance_id",),
-    "output_param": ("instance_id", "parameter_name"),
-    "spc_sample": ("instance_id", "seq_num", "ch_id"),
-    "spc_channel": ("ch_id",),
-    "mfg_week": ("mfg_ww_seq_no", "mfg_ww_begin_datetime", "mfg_ww_end_datetime"),
-    "equipment_snapshot": ("equip_oid",),
-    "alarm_history": ("alarm_id", "issue_datetime"),
-}
-
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables of the daily export; the log of state changes is kept by the equipment system itself.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "equipment_state_history")
