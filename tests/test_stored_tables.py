@@ -2,15 +2,20 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from waferline.config import ReportConfig
+from waferline.plans import refresh
+from waferline.plans.alarms import alarm_trailing_hour
 from waferline.plans.equipment import write_equipment_tables
+from waferline.plans.event_store import store_events, with_stored_events
 from waferline.plans.loading import merge_alarm_batch
 from waferline.plans.observations import historic_review
-from waferline.plans.refresh import merge_historic_review, write_recent_snapshot
+from waferline.plans.refresh import merge_historic_review, refresh_reports, write_recent_snapshot
+from waferline.plans.workflow import latest_leave_per_token
 from waferline.sources import sinks
 from waferline.sources.tables import Tables
 
@@ -75,3 +80,43 @@ def test_equipment_tables_are_written_flat(spark, tables, tmp_path):
     written = {name: spark.read.parquet(str(tmp_path / "equipment" / name)).count() for name in ("tools", "assignments", "notes")}
     assert written == {"tools": source.count(), "assignments": entries, "notes": notes}
     assert found.count() == entries
+
+
+def test_event_store_follows_its_source(spark, tables, tmp_path):
+    path, log = str(tmp_path / "events"), tables["wf_log"]
+    store_events(spark, tables, path)
+    # One day loses a row, another gains repeated rows, and some rows lose their time.
+    changed = log.filter(F.col("id_") != log.agg(F.min("id_")).first()[0]).unionByName(log.orderBy(F.desc("id_")).limit(3))
+    changed = changed.withColumn("leave_", F.when(F.col("id_") % 97 != 0, F.col("leave_")))
+    for source in (changed, changed, log):
+        store_events(spark, tables.with_frames(wf_log=source), path)
+        assert _rows(with_stored_events(spark, tables, path)["wf_log"], log.columns) == _rows(source, log.columns)
+
+
+def test_recent_reports_read_only_their_days(spark, tables, cfg, tmp_path):
+    store_events(spark, tables, str(tmp_path))
+    stored = with_stored_events(spark, tables, str(tmp_path))
+    for report in (alarm_trailing_hour, lambda t, c: latest_leave_per_token(t, c.cutoff)):
+        found = report(stored, cfg)
+        assert _rows(found, found.columns) == _rows(report(tables, cfg), found.columns)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*event_day[^]]* >= ", plan)
+
+
+def test_refresh_renews_all_reports_together(spark, tables, cfg, tmp_path, monkeypatch):
+    names = ("recent_observations", "historic_review", "combined_report")
+
+    def published():
+        return [spark.table(f"refresh_test.{n}").count() for n in names]
+
+    refresh_reports(spark, tables, cfg, str(tmp_path), "refresh_test")
+    before = published()
+    empty = tables.with_frames(wf_instance=tables["wf_instance"].limit(0))
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "publish_table", lambda *_: 1 / 0)  # stops once the reports are written
+        with pytest.raises(ZeroDivisionError):
+            refresh_reports(spark, empty, cfg, str(tmp_path), "refresh_test")
+    assert published() == before and all(before)
+    refresh_reports(spark, empty, cfg, str(tmp_path), "refresh_test")
+    assert published() == [0, 0, 0]
+    spark.sql("DROP DATABASE refresh_test CASCADE")

@@ -18,6 +18,7 @@ from waferline.config import MAIN_FACILITY_OID, ReportConfig
 from waferline.plans import alarms as A
 from waferline.plans import analytics as N
 from waferline.plans import equipment as E
+from waferline.plans.event_store import store_events, with_stored_events
 from waferline.plans import observations as O
 from waferline.plans import past_cases as C
 from waferline.plans import process as P
@@ -31,6 +32,8 @@ def open_sources(spark: SparkSession, source_dir: str) -> tuple[Tables, ReportCo
     """The export's tables and the report parameters for it."""
     apply_report_conf(spark)
     t = Tables(spark, source_dir)
+    if spark.conf.get("spark.waferline.readEventStore", "false") == "true":
+        t = with_stored_events(spark, t, _output(spark, source_dir, "events"))
     facility = spark.conf.get("spark.waferline.facilityOid", None) or MAIN_FACILITY_OID
     cfg = ReportConfig(as_of=sources_as_of(spark, t), facility_oid=facility)
     return t, cfg
@@ -389,6 +392,13 @@ def load_workflow_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(spark, source_dir, _output(spark, source_dir, "load"))
 
 
+def daily_event_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the workflow log and the alarm feed by day. The reports of a session that sets
+    ``spark.waferline.readEventStore`` to ``true`` read them from there."""
+    t = _tables(spark, source_dir)
+    return store_events(spark, t, _output(spark, source_dir, "events"))
+
+
 def load_alarm_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the export's alarm feed into the alarm table (idempotent: rerunning changes nothing)."""
     from waferline.plans.loading import merge_alarm_batch

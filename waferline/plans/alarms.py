@@ -20,6 +20,7 @@ from waferline.functions import timecalc as TC
 from waferline.operators.core import repeat_rows
 from waferline.operators.ordered import along_time, sessionize
 from waferline.plans import workflow as W
+from waferline.plans.event_store import on_days
 
 Tbl = Mapping[str, DataFrame]
 
@@ -36,11 +37,10 @@ TOOL_ALARM_COLUMNS = (
 def alarm_trailing_hour(t: Tbl, cfg: ReportConfig) -> DataFrame:
     """Alarms issued in the hour before ``as_of``: ``as_of - 1 h < issue_datetime <= as_of``.
 
-    A plain range filter on the issue time, pushed into the Parquet scan (and onto a date partition
-    column where the feed is stored partitioned by day)."""
+    Where the feed is stored by day, only the days of that hour are read."""
     lo = TC.ts_lit(cfg.as_of - dt.timedelta(hours=cfg.alarm_hours))
     hi = TC.ts_lit(cfg.as_of)
-    a = t["alarm_history"]
+    a = on_days(t["alarm_history"], cfg.as_of - dt.timedelta(hours=cfg.alarm_hours), cfg.as_of)
     return a.filter((F.col("issue_datetime") > lo) & (F.col("issue_datetime") <= hi)).select(*ALARM_COLUMNS)
 
 

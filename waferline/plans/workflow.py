@@ -28,6 +28,7 @@ from waferline.operators.core import (
     latest_per_key,
     pivot_greatest,
 )
+from waferline.plans.event_store import on_days
 
 Tbl = Mapping[str, DataFrame]
 
@@ -222,14 +223,14 @@ def join_milestone(t: Tbl) -> DataFrame:
 
 
 def latest_leave_per_token(t: Tbl, cutoff: dt.datetime) -> DataFrame:
-    """Greatest ``leave_`` at or after ``cutoff`` per token; the filter is pushed into the scan."""
-    log = t["wf_log"].filter(F.col("leave_") >= TC.ts_lit(cutoff))
+    """Greatest ``leave_`` at or after ``cutoff`` per token; a log stored by day is read from that day on."""
+    log = on_days(t["wf_log"], cutoff).filter(F.col("leave_") >= TC.ts_lit(cutoff))
     return log.groupBy("token_").agg(F.max("leave_").alias("latest_leave"))
 
 
 def window_latest_per_key(t: Tbl, cutoff: dt.datetime) -> DataFrame:
     """Newest node-leave row of every token since ``cutoff``; ties go to the greatest id."""
-    log = t["wf_log"].filter(F.col("leave_").isNotNull() & (F.col("leave_") >= TC.ts_lit(cutoff)))
+    log = on_days(t["wf_log"], cutoff).filter(F.col("leave_") >= TC.ts_lit(cutoff))
     return latest_per_key(log, ["token_"], ["leave_", "id_"])
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows whose partition value is null
+
 
 def _names(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, in order of name."""
@@ -52,7 +54,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable
     df.hint("rebalance", column).write.partitionBy(column).parquet(f"{path}/data/run={run}")
     current = _current(spark, path)
     for value in emptied:
-        current.pop(f"{column}={value}", None)
+        current.pop(f"{column}={NULL_FOLDER if value is None else value}", None)
     current |= {name.rsplit("/", 1)[-1]: run for name in _names(spark, f"{path}/data/run={run}/{column}=*")}
     started = _names(spark, f"{path}/listings/*")
     number = int(started[-1].rsplit("/", 1)[-1]) + 1 if started else 0
@@ -60,18 +62,20 @@ def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable
     listing.coalesce(1).write.parquet(f"{path}/listings/{number:010d}")
 
 
-def publish_table(spark: SparkSession, name: str, path: str) -> None:
+def publish_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Point the catalog table ``name`` at the Parquet folder ``path``.
 
     A metadata-only swap: readers of ``name`` see the old folder until the swap and the new one
-    after it, never a half-written table.
+    after it, never a half-written table. A table of another schema is not changed but refused.
     """
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, "parquet", schema)
+        return
+    if spark.table(name).schema.simpleString() != schema.simpleString():
+        raise ValueError(f"{name} has other columns: publish to another database, or drop the table first")
     quoted = path.replace("'", "\\'")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{quoted}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+    spark.sql(f"REFRESH TABLE {name}")
 
 
 def row_counts(frames: dict[str, DataFrame], label: str = "name") -> DataFrame:
