@@ -1,12 +1,14 @@
 """Removal of passages that repeat across documents, by content-defined chunks.
 
-A gear rolling hash cuts texts into chunks of a few words. The cuts depend on the text around them
-only, so a passage is cut alike in every document, and an insertion shifts no later chunk. Chunks are
-compared by digest: the document of the smallest doc_id keeps a chunk, and in every other one a run of
-repeated chunks is cut out once it holds enough words.
+A gear rolling hash says where a text may be cut, every few words. The places depend on the text around
+them only, so a passage is cut alike in every document, and an insertion shifts no later cut. From each place
+a chunk reaches to the first cut that leaves it enough words, so that no chunk repeats by chance, however
+many documents there are. Chunks are compared by digest: the document of the smallest doc_id keeps a chunk,
+and it is cut out of every other one.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import pandas as pd
 import pyarrow as pa
@@ -17,34 +19,36 @@ from pyspark.sql import functions as F
 from waferline.llm.batches import free_name, slices, stored, texts
 from waferline.llm.gear import cut_points
 
-#: Mean words of a chunk, and bytes that a cut depends on.
-CHUNK_WORDS, WINDOW = 4, 16
-#: Words that a run of repeated chunks needs to be removed. Cuts don't meet the ends of a passage
-#: exactly, so a passage of 50 words shows as a run of somewhat fewer.
+#: Mean words between cuts, and bytes that a cut depends on.
+CUT_WORDS, WINDOW = 4, 16
+#: Words that a chunk holds at least. Cuts don't meet the ends of a passage exactly, so a passage of 50
+#: words holds chunks of somewhat fewer only.
 LEAST_WORDS = 25
 _CUT = "text string, removed array<struct<start: long, end: long>>"
 
 
-def chunks(text: bytes) -> Iterator[tuple[int, int, int]]:
-    """Start, end and digest of each chunk of a text."""
-    start = 0
-    for end in cut_points(text, CHUNK_WORDS, WINDOW):
-        yield start, end, xxhash.xxh3_64_intdigest(text[start:end].strip()) - (1 << 63)
-        start = end
+def chunks(text: bytes, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, int]]:
+    """Start, end and digest of each chunk of a text; chunks overlap, and the ends of both only grow."""
+    cuts = [0, *cut_points(text, CUT_WORDS, WINDOW)]
+    words = [0, *accumulate(len(text[a:b].split()) for a, b in pairwise(cuts))]
+    last = 0
+    for start, before in zip(cuts, words):
+        while words[last] - before < least_words:
+            last += 1
+            if last == len(cuts):
+                return
+        yield start, cuts[last], xxhash.xxh3_64_intdigest(text[start:cuts[last]].strip()) - (1 << 63)
 
 
 def repeated_spans(text: bytes, elsewhere: set[int], least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
-    """Byte spans of the runs of chunks that are in ``elsewhere`` or earlier in the text."""
-    spans, seen, run = [], set(), None
-    for start, end, digest in chunks(text):
+    """Byte spans covered by chunks that are in ``elsewhere`` or earlier in the text."""
+    spans, seen = [], set()
+    for start, end, digest in chunks(text, least_words):
         if digest in elsewhere or digest in seen:
-            run = (run[0] if run else start, end)
-        else:
-            spans, run = spans + [run] if run else spans, None
+            first = spans.pop()[0] if spans and start <= spans[-1][1] else start
+            spans.append((first, end))
         seen.add(digest)
-    if run:
-        spans.append(run)
-    return [(a, b) for a, b in spans if len(text[a:b].split()) >= least_words]
+    return spans
 
 
 def _without(text: str | None, elsewhere, least_words: int) -> tuple[str | None, list[dict]]:
@@ -62,14 +66,14 @@ def _without(text: str | None, elsewhere, least_words: int) -> tuple[str | None,
     return b"".join([*kept, data[at:]]).decode(), removed
 
 
-def _repeated(docs: DataFrame) -> DataFrame:
+def _repeated(docs: DataFrame, least_words: int) -> DataFrame:
     """(doc_id, digests) of the chunks that a document of a smaller doc_id holds too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids, digests = [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
-                found = {digest for _, _, digest in chunks(text)}
+                found = {digest for _, _, digest in chunks(text, least_words)}
                 ids += [doc] * len(found)
                 digests += found
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(digests, pa.int64())], ["doc_id", "digest"])
@@ -96,7 +100,7 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, removed: st
         return pd.DataFrame([_without(t, d, least_words) for t, d in zip(text, digests)], columns=["text", "removed"])
 
     digests, result = free_name(docs, "digests"), free_name(docs, "result")
-    found = _repeated(docs).withColumnRenamed("digests", digests)
+    found = _repeated(docs, least_words).withColumnRenamed("digests", digests)
     joined = docs.join(found, "doc_id", "left").withColumn(result, cut("text", digests))
     others = [F.col(f"{result}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != removed]
     return joined.select(*others, F.col(f"{result}.removed").alias(removed))
