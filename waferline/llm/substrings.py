@@ -8,8 +8,8 @@ and it is cut out of every other one.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.llm.batches import free_name, slices, stored, texts
-from waferline.llm.gear import cut_points
+from waferline.llm.gear import SPACE, cut_points
 
 #: Mean words between cuts, and bytes that a cut depends on.
 CUT_WORDS, WINDOW = 4, 16
@@ -29,15 +29,13 @@ _CUT = "text string, removed array<struct<start: long, end: long>>"
 
 def chunks(text: bytes, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, int]]:
     """Start, end and digest of each chunk of a text; chunks overlap, and the ends of both only grow."""
-    cuts = [0, *cut_points(text, CUT_WORDS, WINDOW)]
-    words = [0, *accumulate(len(text[a:b].split()) for a, b in pairwise(cuts))]
-    last = 0
-    for start, before in zip(cuts, words):
-        while words[last] - before < least_words:
-            last += 1
-            if last == len(cuts):
-                return
-        yield start, cuts[last], xxhash.xxh3_64_intdigest(text[start:cuts[last]].strip()) - (1 << 63)
+    cuts = np.array([0, *cut_points(text, CUT_WORDS, WINDOW)])
+    blank = SPACE[np.frombuffer(text, np.uint8)]
+    words = np.searchsorted(np.flatnonzero(~blank & np.r_[True, blank[:-1]][:len(blank)]), cuts)
+    reached = np.searchsorted(words, words + least_words)
+    whole = reached < len(cuts)
+    for start, end in zip(cuts[whole].tolist(), cuts[reached[whole]].tolist()):
+        yield start, end, xxhash.xxh3_64_intdigest(text[start:end].strip()) - (1 << 63)
 
 
 def repeated_spans(text: bytes, elsewhere: set[int], least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
