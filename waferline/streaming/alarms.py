@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the tool-alarm feed.
 
-Both read the feed as it is loaded (``loaded_at`` order) and share the batch jobs' column logic,
+All read the feed as it is loaded (``loaded_at`` order) and share the batch jobs' column logic,
 so a streamed alarm is parsed exactly like one in the batch report.
 """
 
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waferline.config import ALARM_LEVEL
-from waferline.plans.alarms import parse_tool_alarms, qualifying_tool_alarms
+from waferline.functions.text import alarm_code
+from waferline.plans.alarms import STORM_GAP_SECONDS, STORM_MIN_ALARMS, parse_tool_alarms, qualifying_tool_alarms
 
 # An alarm counts in its hour only if it was loaded before the hour's end plus this lateness.
 ALLOWED_LATENESS_HOURS = 2
+# Alarms reach the feed up to 48 hours after they were issued; a storm is final an hour after that.
+STORM_LATENESS_HOURS = 49
 
 
 def tool_alarm_rows(feed: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -101,3 +104,41 @@ def start_hourly_alarm_stream(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def alarm_storms(
+    feed: DataFrame, gap_seconds: int = STORM_GAP_SECONDS, min_alarms: int = STORM_MIN_ALARMS,
+    lateness_hours: int = STORM_LATENESS_HOURS,
+) -> DataFrame:
+    """Alarm storms as in the batch report, each emitted once when no alarm can join it any more.
+
+    State holds the alarm ids and open sessions of the last ``lateness_hours`` only. Rows without a tool
+    belong to no storm but move the watermark, so they are left out by the counts and not by a filter, which
+    the optimizer would push below the watermark.
+    """
+    alarms = (
+        feed.select("alarm_id", "frame_equip_id", alarm_code("default_text").alias("code"),
+                    F.col("issue_datetime").cast("timestamp").alias("issued"))
+        .withWatermark("issued", f"{lateness_hours} hours")
+        .dropDuplicates(["alarm_id", "issued"])
+    )
+    storms = alarms.groupBy("frame_equip_id", F.session_window("issued", f"{gap_seconds} seconds")).agg(
+        F.min("issued").cast("timestamp_ntz").alias("session_start"),
+        F.max("issued").cast("timestamp_ntz").alias("session_end"),
+        F.count(F.when(F.col("frame_equip_id").isNotNull(), F.col("alarm_id"))).alias("alarms"),
+        F.size(F.collect_set("code")).cast("bigint").alias("codes"),
+    )
+    return storms.filter(F.col("alarms") >= min_alarms).drop("session_window")
+
+
+def start_alarm_storm_stream(feed: DataFrame, sink_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append each finished alarm storm to a Parquet table."""
+    writer = (
+        alarm_storms(feed)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", sink_path)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
