@@ -127,13 +127,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(low)], [*batch.schema.names, "floor"])
 
     asked = asked.mapInArrow(bounds, "vec_id long, v array<long>, norm double, floor long")
-    count = max(1, -(-n // BAND_ROWS))
+    # A little narrower than a task can hold, as the quantiles are approximate.
+    count = max(1, -(-5 * n // (4 * BAND_ROWS)))
     edges = rows.approxQuantile("norm", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
     edges = sorted(set(edges), reverse=True)
     band = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e > F.col("norm"))) if edges else F.lit(0)
+    rows = rows.withColumn("band", band)
     # Vectors of equal length can't be told apart by it; a crowded band is dealt out further.
-    parts = max(1, -(-n // BAND_ROWS) // (len(edges) + 1))
-    rows = rows.withColumn("band", band).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+    sizes = {r["band"]: r["count"] for r in rows.groupBy("band").count().collect()}
+    parts = F.array(*[F.lit(max(1, -(-sizes.get(b, 0) // BAND_ROWS))).cast("long") for b in range(len(edges) + 1)])
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.get(parts, F.col("band"))))
     longest = F.array(*map(F.lit, [float("inf"), *edges]))
     groups = max(1, -(-m // QUERY_ROWS))
     reached = F.filter(
@@ -143,7 +146,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     asked = (
         asked.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
         .withColumn("band", F.explode(reached))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.get(parts, F.col("band")) - 1)))
     )
     rows = rows.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
 
