@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers of strict format are always found. Loose
 generators propose further spans, which may overlap. Gradient-boosted trees, fitted on candidates of a
-sample of the documents, judge them by their format and context: those that coincide with a strict match
-are the positive examples, so the trees learn what such data and the text around it look like. The score
-from which a candidate is taken is set on candidates held out from training.
+sample of the documents, judge them by their format and context. Positive examples are strict matches and
+looser spans with evidence of their own: IBANs by their check digits, and numbers that a cue word announces.
+Spans with a mere hint are not learned from, only judged. The score from which a candidate is taken is set
+on looser candidates of documents held out from training.
 """
 
 import re
@@ -24,7 +25,7 @@ from waferline.llm.batches import slices, stored
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that candidates for training are taken from (about; picked by a hash).
 SAMPLE = 20_000
-#: Share of right ones among the held-out candidates from the chosen score on.
+#: Share of right ones among the looser held-out candidates from the chosen score on.
 PRECISION = 0.98
 
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -37,10 +38,14 @@ _DIGIT = re.compile("[0-9]")
 _LOOSE = (
     re.compile(r"(?<!\S)\S{1,64}@\S{1,255}"),
     re.compile(r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,30}"),
-    re.compile(r"\b[A-Z]{2}[0-9]{2}[A-Z0-9]{8,30}\b"),
+    re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"),
 )
 #: Words that announce personal data.
 _CUES = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|mail|contact|card|iban|account|address|ip|ssn)\b")
+#: A cue word directly before a number.
+_ANNOUNCED = re.compile(
+    r"(?i)\b(?:tel|phone|call|fax|mobile|contact|account|ssn)(?:\x20(?:no|number|me|us|at|on|is))*[\x20.:#=]*\Z"
+)
 
 
 def luhn(digits: str) -> bool:
@@ -48,6 +53,14 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def iban(code: str) -> bool:
+    """Whether a code of capitals and digits has the length and the check digits of an IBAN."""
+    code = code.replace(" ", "")
+    if not re.fullmatch("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", code):
+        return False
+    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
 def strict_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all matches of strict format, by start and then in the order of KINDS."""
     found, free = [], 0
@@ -80,6 +93,19 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted({m.span() for rx in use for m in rx.finditer(text)})
 
 
+def evidence(text: str, start: int, end: int) -> bool | None:
+    """Whether a span of loose format is personal data; None if there is a hint but no proof."""
+    span, before = text[start:end], text[max(0, start - 40):start]
+    if before[-1:].isalnum() or text[end:end + 1].isalnum():
+        return False
+    if iban(span):
+        return True
+    if not _CUES.search(before):
+        return False
+    number = not re.search("[^0-9+()./ -]", span) and 7 <= len(_DIGIT.findall(span)) <= 15
+    return True if number and _ANNOUNCED.search(before) else None
+
+
 def traits(text: str, start: int, end: int) -> list[float]:
     """Format and context of a span as numbers."""
     span, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 1]
@@ -88,7 +114,7 @@ def traits(text: str, start: int, end: int) -> list[float]:
         len(span), sum(digits), len(digits), max(digits, default=0), min(digits, default=0),
         sum(map(str.isupper, span)), sum(map(str.islower, span)), span.count("."), span.count(" "), span.count("-"),
         span.count("("), span.count("/"), span.count("@"), span.startswith("+"), span.count(".", span.find("@") + 1),
-        luhn("".join(re.findall("[0-9]", span))), bool(_CUES.search(before)), before[-1:].isalnum(),
+        luhn("".join(re.findall("[0-9]", span))), iban(span), bool(_CUES.search(before)), before[-1:].isalnum(),
         before[-1:] in ("", "\n"), after.isalnum(), after in ("", "\n"),
     )]
 
@@ -121,36 +147,43 @@ def _tree(node):
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Judge:
-    """Fit the trees on the candidates of about ``sample`` documents; every third one is held out to set
-    the score. Without both positive and negative candidates nothing beyond the strict formats is found."""
+    """Fit the trees on the candidates of about ``sample`` documents; every third document is held out
+    to set the score. Without looser positive candidates in both parts, or without negative ones, nothing beyond
+    the strict formats is found."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for text in batch.column("text").to_pylist():
+            for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
                 strict = {s[:2] for s in strict_spans(text)}
-                rows += [(float(s in strict), traits(text, *s)) for s in candidates(text)]
-            labels, found = zip(*rows) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(labels, pa.float64()), pa.array(found, pa.list_(pa.float64()))], ["label", "traits"]
-            )
+                for s in candidates(text):
+                    label = s in strict or evidence(text, *s)
+                    if label is not None:
+                        rows.append((float(label), s not in strict, held_out, traits(text, *s)))
+            columns = zip(*rows) if rows else ((), (), (), ())
+            kinds = (pa.float64(), pa.bool_(), pa.bool_(), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], ["label", "loose", "held_out", "traits"])
 
     share = min(1.0, sample / max(1, docs.count()))
     picked = docs.filter(F.col("text").isNotNull()).filter(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
     )
-    rows = picked.select("text").mapInArrow(examples, "label double, traits array<double>")
-    rows = stored(rows.withColumn("held_out", F.pmod(F.xxhash64("traits"), F.lit(3)) == 0), "candidates")
-    if rows.filter("not held_out").select("label").distinct().count() < 2:
+    picked = picked.select("text", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("held_out"))
+    rows = stored(picked.mapInArrow(examples, "label double, loose boolean, held_out boolean, traits array<double>"), "candidates")
+    kinds = {tuple(r) for r in rows.select("label", "loose", "held_out").distinct().collect()}
+    if not kinds >= {(1.0, True, False), (1.0, True, True)} or not any(k[0] == 0 and not k[2] for k in kinds):
         return NOTHING
     learner = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=3, stepSize=0.3, seed=7)
     model = learner.fit(rows.filter("not held_out").select("label", array_to_vector("traits").alias("features")).coalesce(4))
     judge = Judge([_tree(t._call_java("rootNode")) for t in model.trees], list(model.treeWeights), 1.0)
-    held = rows.filter("held_out").select("label", "traits").toPandas()
-    scores = held.traits.map(lambda t: judge.score(list(t)))
-    right = held.label[scores.sort_values(ascending=False).index].to_numpy()
-    good = np.flatnonzero(np.cumsum(right) / np.arange(1, len(right) + 1) >= PRECISION) if len(right) else []
-    return judge._replace(least=float(np.sort(scores)[::-1][good[-1]])) if len(good) else NOTHING
+    held = rows.filter("held_out and loose").select("label", "traits").toPandas()
+    scores = np.array([judge.score(list(t)) for t in held.traits])
+    order = np.argsort(-scores, kind="stable")
+    scores, right = scores[order], np.cumsum(held.label.to_numpy()[order])
+    # Equal scores are accepted together, so only the last of them can be the least.
+    last = np.flatnonzero(np.r_[scores[1:] != scores[:-1], True])
+    good = last[right[last] / (last + 1) >= PRECISION]
+    return judge._replace(least=float(scores[good[-1]])) if len(good) else NOTHING
 
 
 def find(text: str, judge: Judge = NOTHING) -> list[tuple[int, int, str]]:
