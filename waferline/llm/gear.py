@@ -47,3 +47,25 @@ def cut_points(text: bytes, mean_words: int, window: int) -> list[int]:
     if not ends or ends[-1] != len(text):
         ends.append(len(text))
     return ends
+
+
+def sure_cut_points(text: bytes, words: int, window: int) -> list[int]:
+    """Starts of words to cut at, at least one in any ``words`` successive ones, and the end of the text.
+
+    A cut is where the rolling hash is the least of some ``words`` successive word starts.
+    """
+    if not text:
+        return []
+    data = np.frombuffer(text, np.uint8)
+    blank = SPACE[data]
+    starts = np.flatnonzero(blank[:-1] & ~blank[1:])
+    # The bits just below the window's width depend on all of its bytes.
+    low = (rolling_hash(data, window)[starts] >> np.uint32(max(0, window - 16))) & np.uint32(0xFFFF)
+    ends, full = [], len(starts) - words + 1
+    if full > 0:
+        least = np.minimum.reduce([low[i:i + full] for i in range(words)])
+        cut = np.zeros(len(starts), bool)
+        for i in range(words):
+            cut[i:i + full] |= low[i:i + full] == least
+        ends = (starts[cut] + 1).tolist()
+    return [*ends, len(text)]

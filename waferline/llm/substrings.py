@@ -1,7 +1,8 @@
 """Removal of passages that repeat across documents, by content-defined chunks.
 
-A gear rolling hash says where a text may be cut, every few words. The places depend on the text around
-them only, so a passage is cut alike in every document, and an insertion shifts no later cut. From each place
+A text may be cut where a gear rolling hash is the least of a few successive words, so no stretch of text is
+without a cut. The places depend on the text around them only, so a passage is cut alike in every document, and
+an insertion shifts no later cut. From each place
 a chunk reaches to the first cut that leaves it enough words, so that no chunk repeats by chance, however
 many documents there are. Chunks are compared by digest: the document of the smallest doc_id keeps a chunk,
 and it is cut out of every other one.
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.llm.batches import free_name, slices, stored, texts
-from waferline.llm.gear import SPACE, cut_points
+from waferline.llm.gear import SPACE, sure_cut_points
 
-#: Mean words between cuts, and bytes that a cut depends on.
-CUT_WORDS, WINDOW = 4, 16
+#: Successive words of which one at least is cut at, and bytes that the hash of a place depends on.
+CUT_WORDS, WINDOW = 8, 16
 #: Words that a chunk holds at least. Cuts don't meet the ends of a passage exactly, so a passage of 50
 #: words holds chunks of somewhat fewer only.
 LEAST_WORDS = 25
@@ -29,7 +30,7 @@ _CUT = "text string, removed array<struct<start: long, end: long>>"
 
 def chunks(text: bytes, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, int]]:
     """Start, end and digest of each chunk of a text; chunks overlap, and the ends of both only grow."""
-    cuts = np.array([0, *cut_points(text, CUT_WORDS, WINDOW)])
+    cuts = np.array([0, *sure_cut_points(text, CUT_WORDS, WINDOW)])
     blank = SPACE[np.frombuffer(text, np.uint8)]
     words = np.searchsorted(np.flatnonzero(~blank & np.r_[True, blank[:-1]][:len(blank)]), cuts)
     reached = np.searchsorted(words, words + least_words)
