@@ -11,7 +11,7 @@ from waferline.config import ReportConfig
 from waferline.plans import refresh
 from waferline.plans.alarms import alarm_trailing_hour
 from waferline.plans.equipment import write_equipment_tables
-from waferline.plans.event_store import store_events, with_stored_events
+from waferline.plans.event_store import store_events, stored_days, with_stored_events
 from waferline.plans.loading import merge_alarm_batch
 from waferline.plans.observations import historic_review
 from waferline.plans.refresh import merge_historic_review, refresh_reports, write_recent_snapshot
@@ -93,6 +93,14 @@ def test_event_store_follows_its_source(spark, tables, tmp_path):
         assert _rows(with_stored_events(spark, tables, path)["wf_log"], log.columns) == _rows(source, log.columns)
 
 
+def test_events_not_stored_yet_come_from_their_source(spark, tables, cfg, tmp_path):
+    unstored = with_stored_events(spark, tables, str(tmp_path / "none"))
+    for report in (alarm_trailing_hour, lambda t, c: latest_leave_per_token(t, c.cutoff)):
+        found, want = report(unstored, cfg), report(tables, cfg)
+        assert _rows(found, want.columns) == _rows(want, want.columns) != []
+    assert stored_days(spark, tables, str(tmp_path / "none")).count() == 0
+
+
 def test_recent_reports_read_only_their_days(spark, tables, cfg, tmp_path):
     store_events(spark, tables, str(tmp_path))
     stored = with_stored_events(spark, tables, str(tmp_path))

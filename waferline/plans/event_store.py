@@ -65,9 +65,8 @@ def store_events(spark: SparkSession, t: Mapping[str, DataFrame], path: str) ->
 
 def stored_days(spark: SparkSession, t: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Each stored day of each table, with its number of rows and its first and last time."""
-    stored = with_stored_events(spark, t, path)
     days = [
-        _by_day(stored[name].drop(DAY), time).groupBy(F.lit(name).alias("table_name"), F.col(DAY).alias("day")).agg(
+        _by_day(_stored(spark, t, path, name, t[name].limit(0)).drop(DAY), time).groupBy(F.lit(name).alias("table_name"), F.col(DAY).alias("day")).agg(
             F.count(F.lit(1)).alias("row_count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
         )
         for name, time in EVENT_TIMES.items()
@@ -75,11 +74,16 @@ def stored_days(spark: SparkSession, t: Mapping[str, DataFrame], path: str) -> D
     return days[0].unionByName(days[1])
 
 
+def _stored(spark: SparkSession, t: Mapping[str, DataFrame], path: str, name: str, missing: DataFrame) -> DataFrame:
+    """An event table as stored, or ``missing`` where nothing is."""
+    events = _by_day(t[name], EVENT_TIMES[name])
+    stored = read_partitions(spark, os.path.join(path, name), events.schema)
+    return missing if stored is None else stored.select(*events.columns)
+
+
 def with_stored_events(spark: SparkSession, t: Tables, path: str) -> Tables:
-    """The source tables with both event tables read from the store, for reports on recent time."""
-    frames = {}
-    for name, time in EVENT_TIMES.items():
-        events = _by_day(t[name], time)
-        stored = read_partitions(spark, os.path.join(path, name), events.schema)
-        frames[name] = events.limit(0) if stored is None else stored.select(*events.columns)
-    return t.with_frames(**frames)
+    """The source tables with both event tables read from the store, for reports on recent time.
+
+    A table that isn't stored yet is read from its source.
+    """
+    return t.with_frames(**{name: _stored(spark, t, path, name, t[name]) for name in EVENT_TIMES})
