@@ -100,6 +100,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE, pull: float = COUNTERFACTUA
     """
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).dropna().dropDuplicates(["text"])
     rows = stored(rows, "labelled")
+    share = min(1.0, sample / max(1, rows.count()))
+    rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (Counter(), Counter())
