@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import bpe, packing, pii, quality, secret_scan, simhash, substrings, topk, toxicity
+from waferline.llm import bpe, clusters, packing, pii, quality, secret_scan, simhash, substrings, topk, toxicity
 from waferline.sources.tables import table_path
 
 
@@ -59,3 +59,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spans of personal data in every document."""
     docs = _read(spark, source_dir, "documents")
     return pii.summary(pii.scan(docs, pii.train(docs)))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every vector of 64 components, out of eight."""
+    return clusters.cluster(_read(spark, source_dir, "embeddings"))
