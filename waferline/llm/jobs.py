@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import bpe, clusters, packing, pii, quality, secret_scan, simhash, substrings, topk, toxicity
+from waferline.llm import bpe, clusters, packing, pii, quality, secret_scan, simhash, substrings, topk, toxicity, wrappers
 from waferline.sources.tables import table_path
 
 
@@ -64,3 +64,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cluster of every vector of 64 components, out of eight."""
     return clusters.cluster(_read(spark, source_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every web page, without the layout of its site."""
+    return wrappers.with_main_text(_read(spark, source_dir, "pages").select("page_id", "url", "html"))
