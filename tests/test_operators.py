@@ -62,7 +62,7 @@ def test_sessionize_matches_a_sequential_scan(spark):
     df = spark.createDataFrame(rows, "k string, ts timestamp, id long, tag string")
     got = sorted(
         (r["k"], r["session_start"], r["session_end"], r["rows"], tuple(sorted(r["tags"])))
-        for r in sessionize(df, "k", "ts", "id", 60, "tag", partitions=6).collect()
+        for r in sessionize(df, "k", "ts", "id", 60, "tag").collect()
     )
     want = []
     for k in {r[0] for r in rows}:
@@ -106,3 +106,19 @@ def test_broadcast_only_when_rows_and_bytes_are_bounded(spark):
         assert "BroadcastHashJoin" not in _plan(too_long)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_sessions_of_a_hot_key_without_reused_shuffles(spark):
+    from pyspark.sql import functions as F
+
+    from waferline.operators.ordered import sessionize
+
+    # Five rows a minute apart, then a pause of ten minutes, a million times on one key.
+    at = F.timestamp_seconds(F.col("id") * 60 + F.floor(F.col("id") / 5) * 600)
+    df = spark.range(1_000_000).select(F.lit("hot").alias("k"), at.alias("ts"), "id", (F.col("id") % 3).alias("tag"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = sessionize(df, "k", "ts", "id", 60, "tag").agg(F.count("*"), F.sum("rows"), F.min("rows"), F.max("rows")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (200_000, 1_000_000, 5, 5)

@@ -3,8 +3,8 @@
 A window partitioned by the key alone would put every row of a hot key (a looping workflow token,
 a tool raising a tenth of all alarms) into one task. Instead the rows are range-partitioned on
 (key, order columns): Spark samples the data to pick the boundaries, so a hot key is split into
-several contiguous ordered chunks. Windows then run per (key, chunk), which is bounded by the chunk
-size, and only the few rows at chunk boundaries (at most two per key and chunk) meet again in a
+several contiguous ordered chunks (or, where the order is one of time, the rows are split by hour). Windows then
+run per (key, chunk), which is bounded by the chunk size, and only the few rows at chunk boundaries (at most two per key and chunk) meet again in a
 second, small step that stitches the chunks together.
 """
 
@@ -77,24 +77,17 @@ def collapse_paths(
     return chunks.select(key, F.aggregate("_chunks", start, glue)["path"].alias("path"))
 
 
-def sessionize(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    tiebreak: str,
-    gap_seconds: int,
-    tag: str,
-    partitions: int | None = None,
-) -> DataFrame:
+def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int, tag: str) -> DataFrame:
     """Split each key's rows, ordered by (ts, tiebreak), into sessions: maximal runs in which every
     row follows the previous one by at most ``gap_seconds``.
 
     Returns (key, session_start, session_end, rows, tags) where ``tags`` holds the distinct values of
-    column ``tag``. Sessions are found per chunk; fragments touching a chunk boundary are merged
-    with their neighbours in a second step over those fragments only.
+    column ``tag``. Sessions are found within each hour, so a hot key spreads over its hours; the first and
+    last one of each hour are then merged with their neighbours. Hours don't depend on how Spark deals the
+    rows out, so both steps see the same sessions even if the rows are read twice.
     """
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    c = range_chunks(df.select(key, ts, tiebreak, tag), [key], [ts, tiebreak], partitions)
+    c = df.select(key, ts, tiebreak, tag).withColumn(CHUNK, F.date_trunc("hour", ts))
     w = Window.partitionBy(key, CHUNK).orderBy(ts, tiebreak)
     c = c.withColumn("_prev", F.lag(ts).over(w))
     c = c.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col(ts) > F.col("_prev") + gap), 1).otherwise(0))
