@@ -142,10 +142,12 @@ def test_alarm_feed_merge_is_idempotent(spark, data_root, fresh_output):
 
 def test_refresh_publishes_the_reports(spark, data_root, fresh_output):
     src = os.path.join(data_root, "sf0.01")
+    other = {r["table_name"] for r in jobs.combined_report_refresh(spark, os.path.join(data_root, "sf0.001")).collect()}
     published = {r["table_name"].split(".")[-1]: r for r in jobs.combined_report_refresh(spark, src).collect()}
+    assert other.isdisjoint(r["table_name"] for r in published.values())
     for name in ("recent_observations", "historic_review", "combined_report"):
         direct = getattr(jobs, name if name != "combined_report" else "combined_from_sources")(spark, src)
-        stored = spark.read.parquet(published[name]["location"])
+        stored = spark.table(published[name]["table_name"])
         assert _report_bag(stored) == _report_bag(direct), name
 
 

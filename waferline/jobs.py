@@ -9,7 +9,9 @@ writing jobs return what they wrote, read back).
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from waferline.plans import past_cases as C
 from waferline.plans import process as P
 from waferline.plans import tool_states as S
 from waferline.plans import workflow as W
-from waferline.session import apply_report_conf
+from waferline.session import apply_report_conf, output_root
 from waferline.sources.tables import Tables, sources_as_of
 
 
@@ -374,15 +376,13 @@ def close_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 # kept apart.
 
 
-def _output(spark: SparkSession, source_dir: str, name: str) -> str:
-    import hashlib
-    import os
+def _export_name(source_dir: str) -> str:
+    source = os.path.abspath(source_dir).rstrip("/")
+    return f"{os.path.basename(source)}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
 
-    from waferline.session import output_root
 
-    source = os.path.abspath(source_dir).rstrip("/")
-    export = f"{os.path.basename(source)}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
-    return os.path.join(output_root(spark), export, name)
+def _output(spark: SparkSession, source_dir: str, name: str) -> str:
+    return os.path.join(output_root(spark), _export_name(source_dir), name)
 
 
 def load_workflow_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -422,10 +422,12 @@ def recent_observations_snapshot(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def combined_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the reports as tables of a catalog database of the export's own."""
     from waferline.plans.refresh import refresh_reports
 
     t, cfg = open_sources(spark, source_dir)
-    return refresh_reports(spark, t, cfg, _output(spark, source_dir, "reports"))
+    database = "quality_reports_" + re.sub(r"\W", "_", _export_name(source_dir)).lower()
+    return refresh_reports(spark, t, cfg, _output(spark, source_dir, "reports"), database)
 
 
 def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
