@@ -7,15 +7,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from compare import session_settings
 from waferline.config import ReportConfig
 from waferline.plans import refresh
 from waferline.plans.alarms import alarm_trailing_hour
-from waferline.plans.equipment import write_equipment_tables
+from waferline.plans.equipment import equipment_status, tool_workstations, write_equipment_tables
 from waferline.plans.event_store import store_events, stored_days, with_stored_events
 from waferline.plans.loading import merge_alarm_batch
-from waferline.plans.observations import historic_review
+from waferline.plans.observations import combined_report, historic_review, recent_observations
 from waferline.plans.refresh import merge_historic_review, refresh_reports, write_recent_snapshot
 from waferline.plans.workflow import latest_leave_per_token
+from waferline.plans.run_store import RUN_KEYS, store_runs, with_stored_runs
 from waferline.sources import sinks
 from waferline.sources.tables import Tables
 
@@ -128,3 +130,32 @@ def test_refresh_renews_all_reports_together(spark, tables, cfg, tmp_path, monke
     refresh_reports(spark, empty, cfg, str(tmp_path), "refresh_test")
     assert published() == [0, 0, 0]
     spark.sql("DROP DATABASE refresh_test CASCADE")
+
+
+def test_run_store_follows_its_source(spark, tables, tmp_path):
+    path, variables = str(tmp_path / "runs"), tables["wf_variable"]
+    store_runs(spark, tables, path, 4)
+    changed = variables.filter(F.col("id_") % 5 != 0).unionByName(variables.orderBy("id_").limit(3))
+    # A value that moves to another column changes a row, too.
+    changed = changed.withColumn("name_", F.when(F.col("id_") % 7 != 0, F.col("name_")))
+    for source in (changed, changed, variables.limit(0), variables):
+        store_runs(spark, tables.with_frames(wf_variable=source), path, 4)
+        stored = with_stored_runs(spark, tables, path)
+        assert _rows(stored["wf_variable"], variables.columns) == _rows(source, variables.columns)
+    written = sorted((tmp_path / "runs" / "data").glob("*/*"))
+    assert len(written) == len(RUN_KEYS) + 3  # a rerun on equal rows writes nothing
+
+
+def test_reports_join_stored_runs_where_they_lie(spark, tables, cfg, tmp_path):
+    stored = store_runs(spark, tables, str(tmp_path), 8)
+    stored = tables.with_frames(**{name: stored[name] for name in RUN_KEYS})
+
+    def combined(t):
+        return combined_report(recent_observations(t, cfg), historic_review(t, cfg), tool_workstations(equipment_status(t, cfg)))
+
+    want = combined(tables)
+    assert _rows(combined(stored), want.columns) == _rows(want, want.columns) != []
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = historic_review(stored, cfg)._jdf.queryExecution().executedPlan().toString()
+    # What is left are the outputs of investigations, which go to the run that they belong to.
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("SortMergeJoin") == 8

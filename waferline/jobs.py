@@ -24,6 +24,7 @@ from waferline.plans.event_store import store_events, with_stored_events
 from waferline.plans import observations as O
 from waferline.plans import past_cases as C
 from waferline.plans import process as P
+from waferline.plans import run_store as R
 from waferline.plans import tool_states as S
 from waferline.plans import workflow as W
 from waferline.session import apply_report_conf, output_root
@@ -36,6 +37,8 @@ def open_sources(spark: SparkSession, source_dir: str) -> tuple[Tables, ReportCo
     t = Tables(spark, source_dir)
     if spark.conf.get("spark.waferline.readEventStore", "false") == "true":
         t = with_stored_events(spark, t, _output(spark, source_dir, "events"))
+    if spark.conf.get("spark.waferline.readRunStore", "false") == "true":
+        t = R.with_stored_runs(spark, t, _output(spark, source_dir, "runs"))
     facility = spark.conf.get("spark.waferline.facilityOid", None) or MAIN_FACILITY_OID
     cfg = ReportConfig(as_of=sources_as_of(spark, t), facility_oid=facility)
     return t, cfg
@@ -308,6 +311,18 @@ def lot_tool_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.lot_tool_components(_tables(spark, source_dir))
 
 
+def channel_drift_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans import drift
+
+    return drift.channel_drift_scores(_tables(spark, source_dir))
+
+
+def close_time_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans import survival
+
+    return survival.close_time_survival(*open_sources(spark, source_dir))
+
+
 def root_cause_recurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.root_cause_recurrence(_tables(spark, source_dir))
 
@@ -399,6 +414,14 @@ def daily_event_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_events(spark, t, _output(spark, source_dir, "events"))
 
 
+def run_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the tables that describe a run by run id, in ``spark.waferline.runBuckets`` buckets, else as many as a
+    shuffle has partitions. The reports of a session that sets ``spark.waferline.readRunStore`` to ``true`` read them from there."""
+    t = _tables(spark, source_dir)
+    buckets = spark.conf.get("spark.waferline.runBuckets", None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return R.stored_run_counts(R.store_runs(spark, t, _output(spark, source_dir, "runs"), int(buckets)))
+
+
 def load_alarm_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the export's alarm feed into the alarm table (idempotent: rerunning changes nothing)."""
     from waferline.plans.loading import merge_alarm_batch

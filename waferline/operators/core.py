@@ -65,6 +65,11 @@ def broadcast_if_small(
     return F.broadcast(df) if small else df
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row, in which a null counts as a value of its column."""
+    return F.xxhash64(*[c for name in columns for c in (F.col(name), F.col(name).isNull())])
+
+
 def pivot_greatest(
     df: DataFrame,
     key: str,

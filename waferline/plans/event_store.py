@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waferline.operators.core import row_hash
 from waferline.sources.sinks import read_partitions, replace_partitions
 from waferline.sources.tables import Tables
 
@@ -36,8 +37,8 @@ def _by_day(events: DataFrame, time: str) -> DataFrame:
 
 def _contents(events: DataFrame) -> DataFrame:
     """Rows of each day and the sum of their hashes, which tells apart days that differ in any row."""
-    row_hash = F.xxhash64(*[c for c in events.columns if c != DAY]).cast("decimal(38,0)")
-    return events.groupBy(DAY).agg(F.count(F.lit(1)).alias("row_count"), F.sum(row_hash).alias("hashes"))
+    hashes = F.sum(row_hash([c for c in events.columns if c != DAY]).cast("decimal(38,0)"))
+    return events.groupBy(DAY).agg(F.count(F.lit(1)).alias("row_count"), hashes.alias("hashes"))
 
 
 def store_events(spark: SparkSession, t: Mapping[str, DataFrame], path: str) -> DataFrame:

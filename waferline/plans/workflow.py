@@ -245,12 +245,15 @@ def join_latest_row(t: Tbl, cfg: ReportConfig) -> DataFrame:
 
 
 def recent_runs(t: Tbl, cfg: ReportConfig, runs: DataFrame) -> DataFrame:
-    """Attach ``last_node_update`` = end, else the root token's newest leave since the cutoff."""
+    """Attach ``last_node_update`` = end, else the root token's newest leave since the cutoff.
+
+    Only open runs need the log, so only they are rearranged by token.
+    """
     latest = latest_leave_per_token(t, cfg.cutoff)
-    out = runs.join(latest, runs["roottoken_"] == latest["token_"], "left")
-    return out.withColumn("last_node_update", F.coalesce(F.col("end_"), F.col("latest_leave"))).drop(
-        "token_", "latest_leave"
-    )
+    unended = runs.filter(F.col("end_").isNull()).select(F.col("instance_id").alias("_run"), "roottoken_")
+    unended = unended.join(latest, unended["roottoken_"] == latest["token_"]).select("_run", "latest_leave")
+    out = runs.join(unended, runs["instance_id"] == unended["_run"], "left")
+    return out.withColumn("last_node_update", F.coalesce(F.col("end_"), F.col("latest_leave"))).drop("_run", "latest_leave")
 
 
 def observation_samples(t: Tbl) -> DataFrame:

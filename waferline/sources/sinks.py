@@ -21,7 +21,7 @@ def _names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _current(spark: SparkSession, path: str) -> dict[str, str]:
-    """Partition folder name -> run that wrote its current rows, from the newest complete listing."""
+    """Name of each part of the table -> run that wrote its current rows, from the newest complete listing."""
     done = _names(spark, f"{path}/listings/*/_SUCCESS")
     if not done:
         return {}
@@ -29,6 +29,14 @@ def _current(spark: SparkSession, path: str) -> dict[str, str]:
     return {r["partition"]: r["run"] for r in rows}
 
 
+def _publish(spark: SparkSession, path: str, current: dict[str, str]) -> None:
+    """Write a new listing of the current parts; from then on readers use these."""
+    started = _names(spark, f"{path}/listings/*")
+    number = int(started[-1].rsplit("/", 1)[-1]) + 1 if started else 0
+    listing = spark.createDataFrame(list(current.items()), "partition string, run string")
+    listing.coalesce(1).write.parquet(f"{path}/listings/{number:010d}")
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The table that ``replace_partitions`` keeps at ``path``, or None when it has no rows yet.
 
@@ -56,10 +64,40 @@ def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable
     for value in emptied:
         current.pop(f"{column}={NULL_FOLDER if value is None else value}", None)
     current |= {name.rsplit("/", 1)[-1]: run for name in _names(spark, f"{path}/data/run={run}/{column}=*")}
-    started = _names(spark, f"{path}/listings/*")
-    number = int(started[-1].rsplit("/", 1)[-1]) + 1 if started else 0
-    listing = spark.createDataFrame(list(current.items()), "partition string, run string")
-    listing.coalesce(1).write.parquet(f"{path}/listings/{number:010d}")
+    _publish(spark, path, current)
+
+
+def store_by_key(tables: dict[str, tuple[DataFrame, str]], path: str, buckets: int) -> None:
+    """Store each table (name -> rows and key column) in ``buckets`` buckets of its key, sorted by it.
+
+    Tables that aren't given stay as they are. All given ones change at one moment, with the new listing.
+    """
+    if not tables:
+        return
+    spark = next(iter(tables.values()))[0].sparkSession
+    current, run = _current(spark, path), uuid.uuid4().hex
+    for name, (rows, key) in tables.items():
+        # Only a catalog table can be written in buckets; once written, its entry is needed no longer.
+        entry = f"{name}_{run}"
+        dealt = rows.hint("rebalance", buckets, key)
+        dealt.write.bucketBy(buckets, key).sortBy(key).option("path", f"{path}/data/{name}/{run}").saveAsTable(entry)
+        spark.sql(f"DROP TABLE {entry}")
+        current[name] = f"{run}/{buckets}"
+    _publish(spark, path, current)
+
+
+def read_by_key(spark: SparkSession, path: str, name: str, key: str, schema: StructType) -> DataFrame | None:
+    """A table that ``store_by_key`` keeps at ``path``, or None. Joins and aggregates by its key read it without a shuffle."""
+    current = _current(spark, path).get(name)
+    if current is None:
+        return None
+    run, buckets = current.split("/")
+    entry, location = f"{name}_{run}", f"{path}/data/{name}/{run}".replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {entry} ({schema.toDDL()}) USING parquet"
+        f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return spark.table(entry)
 
 
 def publish_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
