@@ -38,6 +38,8 @@ def _norm(v, digits: int):
         return v.replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if isinstance(v, list):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 

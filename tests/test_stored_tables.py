@@ -17,6 +17,7 @@ from waferline.plans.loading import merge_alarm_batch
 from waferline.plans.observations import combined_report, historic_review, recent_observations
 from waferline.plans.refresh import merge_historic_review, refresh_reports, write_recent_snapshot
 from waferline.plans.workflow import latest_leave_per_token
+from waferline.plans.review_deltas import RUN_TABLES, stored_report, update_by_run
 from waferline.plans.run_store import RUN_KEYS, store_runs, with_stored_runs
 from waferline.sources import sinks
 from waferline.sources.tables import Tables
@@ -159,3 +160,33 @@ def test_reports_join_stored_runs_where_they_lie(spark, tables, cfg, tmp_path):
         plan = historic_review(stored, cfg)._jdf.queryExecution().executedPlan().toString()
     # What is left are the outputs of investigations, which go to the run that they belong to.
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("SortMergeJoin") == 8
+
+
+def test_review_follows_random_changes_run_by_run(spark, tables, cfg, tmp_path):
+    path, seen = str(tmp_path / "review"), []
+
+    def review(t):
+        seen.append(t)
+        return historic_review(t, cfg)
+
+    def altered(name, seed):
+        """The table without some rows, with some repeated, and with some nulls in its last column."""
+        rows = tables[name].withColumn("_h", F.pmod(F.xxhash64(F.lit(seed), *tables[name].columns), F.lit(400)))
+        last = tables[name].columns[-1]
+        rows = rows.filter("_h != 0").withColumn(last, F.when(F.col("_h") != 2, F.col(last)))
+        return rows.unionByName(rows.filter("_h = 1")).drop("_h")
+
+    once = {"wf_instance", "instance_status"}  # one row for each run
+    changed = tables.with_frames(**{
+        n: altered(n, 1).dropDuplicates(["id_" if n == "wf_instance" else "instance_id"]) if n in once else altered(n, 1) for n in RUN_TABLES
+    })
+    channels = changed.with_frames(spc_channel=altered("spc_channel", 2))
+    for version in (tables, changed, channels, channels):
+        seen.clear()
+        changes = update_by_run(spark, version, review, path).count()
+        want = historic_review(version, cfg)
+        assert _rows(stored_report(spark, path, want.schema), want.columns) == _rows(want, want.columns) != []
+        if version is changed:
+            # The first call only asks for the columns; the second has the runs that are affected.
+            assert 0 < seen[1]["wf_instance"].count() < tables["wf_instance"].count() / 2
+    assert changes == 0 and len(seen) == 1
