@@ -1,10 +1,14 @@
-"""The alarm-storm stream, restarted after every slice of its feed, against the batch report."""
+"""Streams, restarted after every slice of their feeds, against the batch reports and hand-made results."""
 
 import datetime as dt
 
-from waferline.plans.alarms import alarm_storm_sessions
+from pyspark.sql import functions as F
+
+from waferline.plans.alarms import alarm_observation_link, alarm_storm_sessions
 from waferline.sources.schemas import SCHEMAS
 from waferline.streaming.alarms import start_alarm_storm_stream
+from waferline.streaming.links import start_alarm_link_stream
+from waferline.streaming.stalls import start_stall_notice_stream
 
 START = dt.datetime(2026, 3, 1)
 
@@ -37,3 +41,88 @@ def test_storm_stream_equals_batch_after_restarts(spark, tmp_path):
     want = alarm_storm_sessions({"alarm_history": rows(sum(slices, []))})
     assert sorted(map(tuple, found.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
     assert {(r.frame_equip_id, r.alarms, r.codes) for r in found.collect()} == {("A", 6, 3), ("B", 5, 1)}
+
+
+def _frame(spark, name, rows):
+    """Made-up rows of a source table, given as dicts."""
+    schema = SCHEMAS[name]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).coalesce(1)
+
+
+def _land(spark, path, name, rows):
+    """Write rows as the next slice of a feed."""
+    _frame(spark, name, rows).write.mode("append").parquet(str(path / name))
+
+
+def _feed(spark, path, name):
+    return spark.readStream.schema(SCHEMAS[name]).parquet(str(path / name))
+
+
+def _day(days):
+    return START + dt.timedelta(days=days)
+
+
+DEFINITIONS = [{"id_": 1, "name_": "F10_DF_Observation"}, {"id_": 2, "name_": "Other"}]
+
+
+def test_alarm_links_equal_the_batch_report_however_the_feeds_interleave(spark, tmp_path):
+    alarms = [
+        {"alarm_id": i, "frame_equip_id": "AB"[i % 2], "flag_level_id": "1", "issue_datetime": _day(i / 4), "loaded_at": _day(i / 4 + late)}
+        for i, late in enumerate([0, 1.9, 0.1, 0, 1, 0, 0, 2, 0, 0, 0.5, 0] * 6)
+    ]
+    alarms = sorted(alarms + alarms[:30:3], key=lambda a: a["loaded_at"])
+    runs = [{"id_": i, "processdefinition_": 1 + (i % 5 == 0), "roottoken_": i, "start_": _day(i / 2)} for i in range(36)]
+    samples = [{"instance_id": i, "exval_07": tool} for i in range(36) for tool in ("A", "A", "B", None)[i % 2:]]
+    for name, rows in (("spc_sample", samples), ("wf_definition", DEFINITIONS)):
+        _land(spark, tmp_path, name, rows)
+    t = {name: spark.read.schema(SCHEMAS[name]).parquet(str(tmp_path / name)) for name in ("spc_sample", "wf_definition")}
+
+    def slices():
+        yield alarms[:50], runs[:1]  # alarms far ahead, then runs
+        yield [], runs[1:20]
+        yield alarms[50:], runs[20:]
+
+    for some, others in slices():
+        _land(spark, tmp_path, "alarm_history", some)
+        _land(spark, tmp_path, "wf_instance", others)
+        start_alarm_link_stream(
+            _feed(spark, tmp_path, "alarm_history"), _feed(spark, tmp_path, "wf_instance"), t,
+            str(tmp_path / "pairs"), str(tmp_path / "checkpoint"), available_now=True,
+        ).awaitTermination()
+    found = spark.read.parquet(str(tmp_path / "pairs"))
+    got = found.groupBy("instance_id", "process_tool_name").agg({"alarm_id": "count", "issue_datetime": "max"}).collect()
+    whole = {name: spark.read.schema(SCHEMAS[name]).parquet(str(tmp_path / name)) for name in ("alarm_history", "wf_instance")}
+    want = alarm_observation_link(t | whole).select("instance_id", "process_tool_name", "alarms", "last_alarm").collect()
+    assert {(r[0], r[1], *sorted(r[2:], key=str)) for r in got} == {(r[0], r[1], *sorted(r[2:], key=str)) for r in want} != set()
+    assert found.count() == found.select("instance_id", "process_tool_name", "alarm_id").distinct().count()
+
+
+def test_stalled_runs_are_told_once_and_forgotten_at_their_end(spark, tmp_path):
+    _land(spark, tmp_path, "wf_definition", DEFINITIONS)
+    definitions = spark.read.parquet(str(tmp_path / "wf_definition"))
+
+    def move(token, left, written=None):
+        return {"token_": token, "leave_": _day(left), "date_": _day(left if written is None else written)}
+
+    slices = [
+        # Run 1 stalls twice. Run 2 moves in time, by a row written late. Run 3 never moves. Token 9 belongs to no run.
+        (0, [{"id_": i, "processdefinition_": 3 - i, "roottoken_": 10 * i, "start_": _day(0)} for i in (1, 2, 3)], [move(10, 1), move(9, 2), move(20, 3)]),
+        (20, [{"id_": 4, "processdefinition_": 1, "roottoken_": 40, "start_": _day(20)}], [move(10, 20), move(20, 16, 22)]),
+        # Runs are sent again with their end.
+        (30, [{"id_": 2, "processdefinition_": 1, "roottoken_": 20, "start_": _day(0), "end_": _day(29)},
+              {"id_": 4, "processdefinition_": 1, "roottoken_": 40, "start_": _day(20), "end_": _day(30)}], []),
+    ]
+    # Rows without a token show that time goes on.
+    slices += [(d, [{}], [{"date_": _day(d)}]) for d in (31, 60, 61)]
+    for day, runs, log in slices:
+        sent = _frame(spark, "wf_instance", runs).withColumn("sent_at", F.lit(_day(day)).cast("timestamp_ntz"))
+        sent.write.parquet(str(tmp_path / "sent" / f"slice-{day}"))
+        _land(spark, tmp_path, "wf_log", log)
+        query = start_stall_notice_stream(
+            _feed(spark, tmp_path, "wf_log"), spark.readStream.schema(sent.schema).parquet(str(tmp_path / "sent" / "*")), definitions,
+            str(tmp_path / "notices"), str(tmp_path / "checkpoint"), "sent_at", available_now=True,
+        )
+        query.awaitTermination()
+    found = sorted((r.instance_id, (r.last_move - START).days, (r.due_at - START).days, r.template_name) for r in spark.read.parquet(str(tmp_path / "notices")).collect())
+    assert found == [(1, 1, 15, "Other"), (1, 20, 34, "Other"), (3, 0, 14, None)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2  # the runs that are still open
