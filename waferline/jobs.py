@@ -287,6 +287,18 @@ def source_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit(_tables(spark, source_dir))
 
 
+def orphan_reference_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans.links import orphan_reference_repair as repair
+
+    return repair(_tables(spark, source_dir))
+
+
+def excursion_commonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans.commonality import excursion_commonality as common
+
+    return common(_tables(spark, source_dir))
+
+
 def operator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.operator_workload(_tables(spark, source_dir))
 
@@ -430,6 +442,13 @@ def load_alarm_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_alarm_batch(spark, t["alarm_history"], _output(spark, source_dir, "alarm_feed"))
 
 
+def alarm_sketch_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store daily summaries of each tool's alarms, and answer from them for the 28 days up to each day."""
+    from waferline.plans.alarm_sketches import store_alarm_summaries, trailing_answers
+
+    return trailing_answers(store_alarm_summaries(spark, _tables(spark, source_dir), _output(spark, source_dir, "alarm_summaries")))
+
+
 def historic_review_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     from waferline.plans.refresh import merge_historic_review
 

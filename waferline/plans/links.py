@@ -1,9 +1,9 @@
-"""Audit of the references between source tables."""
+"""Audit of the references between source tables, and proposals to mend them."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,3 +55,33 @@ def source_link_audit(t: Mapping[str, DataFrame]) -> DataFrame:
         return found.select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), *found.columns)
 
     return reduce(DataFrame.unionByName, (audit(*link) for link in LINKS))
+
+
+def _spellings(text: str) -> Column:
+    """A text and what is left of it without one of its characters. Texts one edit apart have one of these in common."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+    return F.array_distinct(F.concat(F.array(text), shorter))
+
+
+def orphan_reference_repair(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Tool ids that samples, alarms and runs use but the equipment table lacks, with the known ids one edit away.
+
+    An edit inserts, deletes or replaces one character. Ids meet only where they share a shorter spelling, so not every orphan is compared
+    with every known id. Orphans without such an id have one row with a null ``proposed_id``.
+    """
+    known = t["equipment_snapshot"].select(F.rtrim("equip_id").alias("proposed_id")).filter(F.col("proposed_id") != "").distinct()
+    uses = [
+        t["spc_sample"].select(F.col("exval_07").alias("orphan_id")),
+        t["alarm_history"].select(F.col("frame_equip_id").alias("orphan_id")),
+        t["wf_variable"].filter(F.col("name_") == "Tool").select(F.col("stringvalue_").alias("orphan_id")),
+    ]
+    used = reduce(DataFrame.unionByName, uses).groupBy(F.rtrim("orphan_id").alias("orphan_id")).agg(F.count(F.lit(1)).alias("row_count"))
+    orphans = used.filter(F.col("orphan_id") != "").join(known, F.col("orphan_id") == F.col("proposed_id"), "left_anti")
+    # Texts longer than any known id and one character have no candidate and aren't spelt out.
+    longest = known.agg(F.max(F.length("proposed_id"))).scalar()
+    short = orphans.filter(F.length("orphan_id") <= longest + 1).select("orphan_id", F.explode(_spellings("orphan_id")).alias("spelling"))
+    pairs = short.join(known.select("proposed_id", F.explode(_spellings("proposed_id")).alias("spelling")), "spelling")
+    pairs = pairs.filter(F.levenshtein("orphan_id", "proposed_id") == 1).select("orphan_id", "proposed_id").distinct()
+    counts = pairs.groupBy("orphan_id").agg(F.count(F.lit(1)).alias("candidates"))
+    found = orphans.join(counts, "orphan_id", "left").join(pairs, "orphan_id", "left")
+    return found.select("orphan_id", "proposed_id", F.coalesce("candidates", F.lit(0)).alias("candidates"), "row_count")
