@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers of strict format are always found. Loose
 generators propose further spans, which may overlap. Gradient-boosted trees, fitted on candidates of a
-sample of the documents, judge them by their format and context. Positive examples are strict matches and
-looser spans with evidence of their own: IBANs by their check digits, and numbers that a cue word announces.
+sample of the documents, judge them by their format and context. Positive examples are strict matches, phone and card
+numbers among them written anew in a looser format, and looser spans with evidence of their own: IBANs by their check
+digits, and numbers that a cue word announces.
 Spans with a mere hint are not learned from, only judged. The score from which a candidate is taken is set
 on looser candidates of documents held out from training.
 """
@@ -106,6 +107,22 @@ def evidence(text: str, start: int, end: int) -> bool | None:
     return True if number and _ANNOUNCED.search(before) else None
 
 
+def loosened(text: str, strict: list[tuple[int, int, str]]) -> tuple[str, list[tuple[int, int]]]:
+    """The text with its strict phone and card numbers written in other groups and without a plus sign, and their spans."""
+    parts, places, size, at = [], [], 0, 0
+    for start, end, kind in strict:
+        if kind in ("phone", "card") and start >= at:
+            digits = "".join(_DIGIT.findall(text[start:end]))
+            # Cards may have blanks and hyphens in their strict format, too.
+            mark = ("./" if kind == "card" else " .-/")[int(digits[-4:]) % (2 if kind == "card" else 4)]
+            number = mark.join(re.findall(".{1,4}" if int(digits) % 3 else ".{1,3}", digits))
+            size += start - at
+            parts += [text[at:start], number]
+            places.append((size, size + len(number)))
+            size, at = size + len(number), end
+    return "".join([*parts, text[at:]]), places
+
+
 def traits(text: str, start: int, end: int) -> list[float]:
     """Format and context of a span as numbers."""
     span, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 1]
@@ -148,14 +165,19 @@ def _tree(node):
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Judge:
     """Fit the trees on the candidates of about ``sample`` documents; every third document is held out
-    to set the score. Without looser positive candidates in both parts, or without negative ones, nothing beyond
-    the strict formats is found."""
+    to set the score. Without looser positive candidates in both parts (strict phone and card numbers give some), or without negative
+    ones, nothing beyond the strict formats is found."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
             for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
-                strict = {s[:2] for s in strict_spans(text)}
+                found = strict_spans(text)
+                strict = {s[:2] for s in found}
+                other, places = loosened(text, found)
+                # A number that meets a strict format again, or runs into its neighbours, is no example.
+                usable = set(places).intersection(candidates(other)) - {s[:2] for s in strict_spans(other)} if places else ()
+                rows += [(1.0, True, held_out, traits(other, *s)) for s in sorted(usable)]
                 for s in candidates(text):
                     label = s in strict or evidence(text, *s)
                     if label is not None:

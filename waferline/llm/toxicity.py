@@ -1,7 +1,7 @@
 """Toxicity scores by a logistic model that is regularised with counterfactuals.
 
-Features are words and word beginnings that occur more often in toxic texts than chance allows. Each
-labelled text is paired with a copy in which identity terms are swapped for others of their group (a text
+Features are words and word beginnings that occur more often in toxic texts than chance allows, and all identity
+terms. Each labelled text is paired with a copy in which identity terms are swapped for others of their group (a text
 without one gets a neutral mention added), and training penalises a change of score within the pair. So a
 group that toxic texts mention often doesn't make a neutral mention of it toxic.
 """
@@ -129,7 +129,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE, pull: float = COUNTERFACTUA
         counts.filter((total >= LEAST_TEXTS) & (excess >= LEAST_EXCESS))
         .orderBy(excess.desc(), "feature").limit(FEATURES).select("feature").collect()
     )
-    index = {r.feature: i for i, r in enumerate(chosen)}
+    # Identity terms always have a weight: it is theirs that the pairs keep from growing.
+    terms = [term for group in groups for term in group]
+    index = {f: i for i, f in enumerate(dict.fromkeys([*terms, *(r.feature for r in chosen)]))}
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def hits(words: set[str]) -> list[int]:
