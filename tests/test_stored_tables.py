@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import session_settings
@@ -20,7 +21,8 @@ from waferline.plans.workflow import latest_leave_per_token
 from waferline.plans.review_deltas import RUN_TABLES, stored_report, update_by_run
 from waferline.plans.run_store import RUN_KEYS, store_runs, with_stored_runs
 from waferline.sources import sinks
-from waferline.sources.tables import Tables
+from waferline.sources.tables import Tables, publish_view
+from waferline.streaming.tokens import add_positions, newest_leave_per_token, read_positions
 
 
 @pytest.fixture()
@@ -190,3 +192,22 @@ def test_review_follows_random_changes_run_by_run(spark, tables, cfg, tmp_path):
             # The first call only asks for the columns; the second has the runs that are affected.
             assert 0 < seen[1]["wf_instance"].count() < tables["wf_instance"].count() / 2
     assert changes == 0 and len(seen) == 1
+
+
+def test_token_positions_follow_late_and_repeated_batches(spark, tables, tmp_path):
+    log, path = tables["wf_log"], str(tmp_path / "positions")
+    assert read_positions(spark, path).count() == 0
+    for batch_id in (3, 0, 4, 1, 1, 2, 4):
+        add_positions(spark, log.filter(F.col("id_") % 5 == batch_id), batch_id, path, most_parts=3)
+    want = newest_leave_per_token(log)
+    assert _rows(read_positions(spark, path), want.columns) == _rows(want, want.columns) != []
+    assert len(sinks.read_parts(spark, path, want.schema)[0]) <= 3
+
+
+def test_view_of_a_taken_name_is_refused(spark):
+    publish_view(spark.range(1), "taken_name", replace=False)
+    with pytest.raises(AnalysisException, match="taken_name"):
+        publish_view(spark.range(2), "taken_name", replace=False)
+    assert spark.table("taken_name").count() == 1
+    assert publish_view(spark.range(2), "taken_name").count() == spark.table("taken_name").count() == 2
+    spark.catalog.dropTempView("taken_name")

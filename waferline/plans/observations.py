@@ -52,10 +52,10 @@ BYPASS_FLAG_COLUMNS = ("bypass_metric", "bypass_metro_metric")
 VISIT_FLAG_COLUMNS = ("charting_visit", "equip_visit", "incoming_visit", "metro_visit", "process_visit", "swr_visit")
 
 
-def _token_counts(t: Tbl) -> DataFrame:
-    return row_multiplicity(t["wf_token"], "processinstance_", "_tokens").withColumnRenamed(
-        "processinstance_", "instance_id"
-    )
+def _of_runs(rows: DataFrame, key: str, runs: DataFrame) -> DataFrame:
+    """The rows whose run is among ``runs``."""
+    wanted = runs.select(F.col("instance_id").alias("_wanted"))
+    return rows.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")
 
 
 def _channels(t: Tbl) -> DataFrame:
@@ -75,11 +75,14 @@ def recent_observations(t: Tbl, cfg: ReportConfig) -> DataFrame:
     runs = W.recent_runs(t, cfg, runs).filter(F.col("last_node_update") >= TC.ts_lit(cfg.cutoff))
     status = t["instance_status"].select("instance_id", "status")
     samples = W.observation_samples(t).join(_channels(t), "ch_id")
-    iv = W.pivot_variables_required(t).withColumnRenamed("processinstance_", "instance_id")
+    # Of all history, only the tokens and variables of these runs are counted and pivoted.
+    tokens = row_multiplicity(_of_runs(t["wf_token"], "processinstance_", runs), "processinstance_", "_tokens")
+    variables = {"wf_variable": _of_runs(t["wf_variable"], "processinstance_", runs)}
+    iv = W.pivot_variables_required(variables).withColumnRenamed("processinstance_", "instance_id")
     rows = (
         runs.join(status, "instance_id")
         .join(samples, "instance_id")
-        .join(_token_counts(t), "instance_id", "left")
+        .join(tokens.withColumnRenamed("processinstance_", "instance_id"), "instance_id", "left")
         .join(iv, "instance_id", "left")
     )
     rows = repeat_rows(rows, "_tokens")
@@ -128,7 +131,7 @@ HISTORIC_COLUMNS = (
 
 
 def historic_review(t: Tbl, cfg: ReportConfig | None = None) -> DataFrame:
-    """One row for every completed, non-disposition observation run that has a first sample.
+    """One row for every completed, non-disposition observation run that has a first sample of a known channel.
 
     Labelled with the work week of the run's start; no time limit. Of several operators the greatest
     name counts, of several rows of the first sample the greatest. Several child investigations are

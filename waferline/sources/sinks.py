@@ -67,6 +67,22 @@ def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable
     _publish(spark, path, current)
 
 
+def add_part(df: DataFrame, path: str, name: str, instead_of: Iterable[str] = ()) -> None:
+    """Add rows to a table as a part of that name, which replaces an earlier one of the name and the parts ``instead_of``."""
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}/data/{run}")
+    dropped = {name, *instead_of}
+    _publish(spark, path, {k: v for k, v in _current(spark, path).items() if k not in dropped} | {name: run})
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType) -> tuple[list[str], DataFrame]:
+    """The names of all parts that ``add_part`` keeps at ``path``, and their rows."""
+    current = _current(spark, path)
+    if not current:
+        return [], spark.createDataFrame([], schema)
+    return list(current), spark.read.schema(schema).parquet(*[f"{path}/data/{run}" for run in current.values()])
+
+
 def store_by_key(tables: dict[str, tuple[DataFrame, str]], path: str, buckets: int) -> None:
     """Store each table (name -> rows and key column) in ``buckets`` buckets of its key, sorted by it.
 
