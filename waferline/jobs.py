@@ -249,6 +249,12 @@ def alarm_observation_link(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.alarm_observation_link(_tables(spark, source_dir))
 
 
+def alarm_patterns_before_excursions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from waferline.plans.alarm_patterns import alarm_patterns_before_excursions as patterns
+
+    return patterns(_tables(spark, source_dir))
+
+
 # ----------------------------------------------------------------------------- analytics
 
 
