@@ -34,7 +34,9 @@ CHUNK_WORDS = 20
 #: Words compared on either side of a chunk: more than can lie between the ends of a passage and its chunks.
 REACH = 32
 _CUT = "text string, removed array<struct<start: long, end: long>>"
-_AROUND = "digest long, before array<long>, after array<long>"
+#: A digest with more than this part of all chunks is a common one. There are never more of them than its inverse.
+COMMON = 1000
+_AROUND = "digest long, parts long, before array<long>, after array<long>"
 
 
 def _digest(data: bytes) -> int:
@@ -127,7 +129,11 @@ def _without(text: str | None, elsewhere, around, least_words: int) -> tuple[str
 
 def _repeated(docs: DataFrame) -> DataFrame:
     """Chunks of each document that one of a smaller doc_id holds too: doc_id, their digests, and as ``edges``
-    the digest and keeping document of those at either end of a stretch of such chunks."""
+    the digest and keeping document of those at either end of a stretch of such chunks.
+
+    A passage may be in a third of all documents: common digests are joined without a shuffle here, and
+    ``parts`` says into how many parts to deal a digest's rows further on.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -142,39 +148,45 @@ def _repeated(docs: DataFrame) -> DataFrame:
 
     known = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
     rows = stored(known.mapInArrow(run, "doc_id long, place int, digest long"), "chunks")
-    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = first.filter("first_id < last_id").select("digest", "first_id")
-    later = rows.join(shared, "digest").filter("doc_id > first_id")
-    found = later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "digest", "first_id"))).alias("found"))
+    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("n"))
+    parts = F.floor(F.col("n") * COMMON / max(1, rows.count())) + 1
+    shared = stored(first.filter("first_id < last_id").select("digest", "first_id", parts.alias("parts")), "shared_chunks")
+    common = F.broadcast(shared.filter("parts > 1"))
+    rare = rows.join(common, "digest", "left_anti").join(shared.filter("parts = 1"), "digest")
+    later = rare.unionByName(rows.join(common, "digest")).filter("doc_id > first_id")
+    found = later.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "digest", "first_id", "parts"))).alias("found")
+    )
     inner = "get(found, i - 1).place <=> c.place - 1 and get(found, i + 1).place <=> c.place + 1"
     return stored(found.select(
         "doc_id",
         F.expr("array_distinct(found.digest)").alias("digests"),
-        F.expr(f"transform(filter(found, (c, i) -> not ({inner})), c -> struct(c.digest, c.first_id))").alias("edges"),
+        F.expr(f"transform(filter(found, (c, i) -> not ({inner})), c -> struct(c.digest, c.first_id, c.parts))").alias("edges"),
     ), "repeats")
 
 
 def _surroundings(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """The words around each chunk of ``edges`` (digest, first_id) in the document that keeps it."""
+    """The words around each chunk of ``edges`` (digest, first_id, parts) in the document that keeps it, once for
+    each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             asked, rows = batch.column("asked"), []
             for text, wanted in zip(texts(batch.filter(asked.is_valid())), asked.drop_null().to_pylist()):
-                words, wanted = Words(text), set(wanted)
+                words, wanted = Words(text), {a["digest"]: a["parts"] for a in wanted}
                 for start, end, digest in words.chunks():
                     if digest in wanted:
-                        wanted.remove(digest)
-                        rows.append((digest, words.before(start), words.after(end)))
-            columns = zip(*rows) if rows else ([], [], [])
-            types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["digest", "before", "after"])
+                        rows.append((digest, wanted.pop(digest), words.before(start), words.after(end)))
+            columns = zip(*rows) if rows else ([], [], [], [])
+            types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["digest", "parts", "before", "after"])
 
-    asked = edges.groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_set("digest").alias("asked"))
+    asked = edges.groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_set(F.struct("digest", "parts")).alias("asked"))
     # An outer join, as the last step has, lets both share one shuffle of the texts.
     found = docs.select("doc_id", "text").join(asked, "doc_id", "left").select("text", "asked").mapInArrow(run, _AROUND)
     # Rows that repeat a doc_id answer more than once.
-    return found.groupBy("digest").agg(F.min(F.struct("before", "after")).alias("words")).select("digest", "words.*")
+    single = found.groupBy("digest", "parts").agg(F.min(F.struct("before", "after")).alias("words"))
+    return single.select("digest", "words.*", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, removed: str = "removed") -> DataFrame:
@@ -193,7 +205,8 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, removed: st
 
     repeats = _repeated(docs)
     edges = repeats.select("doc_id", F.inline("edges"))
-    around = edges.join(_surroundings(docs, edges), "digest").groupBy("doc_id").agg(
+    dealt = edges.withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+    around = dealt.join(_surroundings(docs, edges), ["digest", "part"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("digest", "before", "after")).alias("around")
     )
     digests, words, result = (free_name(docs, c) for c in ("digests", "around", "result"))
