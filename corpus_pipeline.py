@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline.llm import packing, secret_scan, simhash, substrings, toxicity
-from waferline.llm.batches import stored
+from waferline.llm.batches import free_name, stored
 from waferline.sources.tables import table_path
 
 
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, without passages that a document of a smaller doc_id holds."""
-    return _recounted(substrings.without_repeats(docs), docs.columns)
+    return _recounted(substrings.without_repeats(docs, removed=free_name(docs, "removed")), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
