@@ -1,7 +1,7 @@
 """Exact top-k inner products by norm order, rotated partial sums and Cauchy-Schwarz bounds.
 
 Vectors are rotated by the singular vectors of a sample, which moves most of their length into the
-first dimensions. Candidates are dealt to bands of descending length. The longest ones give each query
+first dimensions. Candidates are split into bands of descending length. The longest ones give each query
 a first k-th best score; a query then visits only bands whose greatest length can still reach it.
 Within a band blocks of candidates are taken by descending length, and a pair is multiplied out only if
 its partial sum plus the product of both remaining lengths reaches the query's k-th best score so far.
@@ -21,15 +21,17 @@ from waferline.llm.batches import stored
 
 #: Vectors that the rotation is fitted on, and longest vectors that give the first bounds.
 SAMPLE, SEEDS = 10_000, 4096
-#: Candidates of a band and queries of a group, which one task holds together.
-BAND_ROWS, QUERY_ROWS = 32_768, 8_192
+#: Candidates and queries that one task holds together, about.
+BAND_ROWS, QUERY_ROWS = 32_768, 32_768
+#: Bands of length at most; larger tables have more rows in each, dealt out to several tasks.
+BANDS = 64
 BLOCK = 4096
 
 
 def whole_numbers(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id, floor(scale * x) of every component, and the length; vectors that are null or hold a
-    null or non-finite component are left out."""
-    usable = F.col("embedding").isNotNull() & F.forall(
+    """vec_id, floor(scale * x) of every component, and the length; vectors that are null, hold a null or
+    non-finite component, or have no vec_id are left out."""
+    usable = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     )
     return vectors.filter(usable).select(
@@ -97,18 +99,51 @@ def search(query_ids, queries, floors, ids, vectors, turn, k: int):
     return best
 
 
+def _numbers(values: list, kind: str = "long"):
+    """An array column of the same numbers in every row."""
+    return F.array(*map(F.lit, values)).cast(f"array<{kind}>")
+
+
+def _sizes(rows: DataFrame, column: str, count: int) -> list[int]:
+    """Rows of each number below ``count`` in a column."""
+    found = {r[column]: r["count"] for r in rows.groupBy(column).count().collect()}
+    return [found.get(i, 0) for i in range(count)]
+
+
+def query_groups(sizes: list[int]) -> tuple[list[int], list[int], list[int]]:
+    """Deal queries into groups of about QUERY_ROWS, those that reach far apart from the others.
+
+    ``sizes``: queries by the last band that they reach. For each band: the first group of these queries, into how
+    many groups they are dealt, and how many groups hold queries that reach the band. Those are the first ones,
+    so a candidate is copied to no other.
+    """
+    first, shares, reached = [0] * len(sizes), [1] * len(sizes), [0] * len(sizes)
+    groups = held = 0
+    for band in reversed(range(len(sizes))):
+        if sizes[band]:
+            if not groups or held + sizes[band] > QUERY_ROWS:
+                shares[band], held = -(-sizes[band] // QUERY_ROWS), 0
+                groups += shares[band]
+            first[band] = groups - shares[band]
+            held += sizes[band]
+        reached[band] = groups
+    return first, shares, reached
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
     """query_id, rank, vec_id and score of the k vectors with the highest inner product.
 
     Both tables have vec_id and embedding; components count as floor(scale * x). A query's own vec_id is
     no candidate. Fewer than k candidates are all returned; ties go to the smaller vec_id. Unusable
-    vectors take no part, and empty tables give no rows. Vectors of unequal length are compared over
-    the dimensions both have.
+    vectors and rows without a vec_id take no part, and empty tables give no rows. Queries that repeat a
+    vec_id are one query, that of the greatest vector; candidates that repeat one are each a candidate.
+    Vectors of unequal length are compared over the dimensions both have.
     """
     rows = stored(whole_numbers(vectors, scale), "vectors")
-    asked = stored(whole_numbers(queries, scale), "queries")
-    n, width, m = (*rows.agg(F.count(F.lit(1)), F.max(F.size("v"))).first(), asked.count())
+    asked = whole_numbers(queries, scale)
+    n, width = rows.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
     width = max(1, width or 0, asked.agg(F.max(F.size("v"))).first()[0] or 0)
+    asked = asked.groupBy("vec_id").agg(F.max(F.struct("v", "norm")).alias("one")).select("vec_id", "one.*")
     sample = _matrix(rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("v").toArrow().column("v"), width)
     turn = np.linalg.eigh(sample.T.astype(float) @ sample)[1][:, ::-1]
     seeds = rows.orderBy(F.desc("norm"), "vec_id").limit(SEEDS).select("vec_id", "v").toArrow()
@@ -126,29 +161,31 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
                 low[counts >= k] = scores[last[counts >= k]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(low)], [*batch.schema.names, "floor"])
 
-    asked = asked.mapInArrow(bounds, "vec_id long, v array<long>, norm double, floor long")
-    # A little narrower than a task can hold, as the quantiles are approximate.
-    count = max(1, -(-5 * n // (4 * BAND_ROWS)))
+    asked = stored(asked.mapInArrow(bounds, "vec_id long, v array<long>, norm double, floor long"), "queries")
+    count = min(BANDS, -(-n // BAND_ROWS))
     edges = rows.approxQuantile("norm", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
     edges = sorted(set(edges), reverse=True)
-    band = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e > F.col("norm"))) if edges else F.lit(0)
-    rows = rows.withColumn("band", band)
-    # Vectors of equal length can't be told apart by it; a crowded band is dealt out further.
-    sizes = {r["band"]: r["count"] for r in rows.groupBy("band").count().collect()}
-    parts = F.array(*[F.lit(max(1, -(-sizes.get(b, 0) // BAND_ROWS))).cast("long") for b in range(len(edges) + 1)])
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.get(parts, F.col("band"))))
-    longest = F.array(*map(F.lit, [float("inf"), *edges]))
-    groups = max(1, -(-m // QUERY_ROWS))
-    reached = F.filter(
-        F.sequence(F.lit(0), F.lit(len(edges))),
-        lambda b: (F.get(longest, b) * F.col("norm") * (1 + 1e-9) + 1e-3 >= F.col("floor")) | (F.col("norm") == 0),
-    )
+    rows = rows.withColumn("band", F.size(F.filter(_numbers(edges, "double"), lambda e: e > F.col("norm"))))
+    longest = _numbers([float("inf"), *edges], "double")
+    # The greatest length of a band falls from one to the next, so a query reaches the first bands only.
+    reaches = lambda top: (top * F.col("norm") * (1 + 1e-9) + 1e-3 >= F.col("floor")) | (F.col("norm") == 0)
+    asked = asked.withColumn("last", F.size(F.filter(longest, reaches)) - 1)
+    parts = [max(1, -(-size // BAND_ROWS)) for size in _sizes(rows, "band", len(edges) + 1)]
+    first, shares, groups = query_groups(_sizes(asked, "last", len(edges) + 1))
+
+    def dealt(into):
+        return F.pmod(F.xxhash64("vec_id"), into)
+
     asked = (
-        asked.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
-        .withColumn("band", F.explode(reached))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.get(parts, F.col("band")) - 1)))
+        asked.withColumn("group", F.get(_numbers(first), F.col("last")) + dealt(F.get(_numbers(shares), F.col("last"))))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.col("last"))))
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.get(_numbers(parts), F.col("band")) - 1)))
+    )
+    rows = (
+        rows.withColumn("part", dealt(F.get(_numbers(parts), F.col("band"))))
+        .withColumn("groups", F.get(_numbers(groups), F.col("band"))).filter("groups > 0")
+        .withColumn("group", F.explode(F.expr("sequence(0L, groups - 1)")))
     )
-    rows = rows.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
 
     def cell(found: pa.Table, band: pa.Table) -> pa.Table:
         names = ("query_id", "vec_id", "score")
