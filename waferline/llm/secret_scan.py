@@ -44,28 +44,48 @@ RULES = BASE_RULES + MORE_RULES
 Query = frozenset[frozenset[str]]
 
 
+#: A part of a pattern (opened group, escape, class or single character), and how often it may repeat.
+_PART = re.compile(r"(\(\?i?:|\\x[0-9A-Fa-f]{2}|\\.|\[\^?\]?(?:\\.|[^]\\])*\]|.)((?:[?*+]|\{[0-9,]+\})?[?+]?)", re.DOTALL)
+
+
+def _literal(part: str) -> str | None:
+    """The character that a part of a pattern stands for, if it is only one."""
+    if part.startswith("\\x"):
+        return chr(int(part[2:], 16))
+    if part.startswith("\\"):
+        return None if part[1].isalnum() else part[1]
+    return None if len(part) > 1 or part in ".^$" else part
+
+
 def trigram_query(pattern: str) -> Query:
-    """The trigrams, in lower case, that a match of ``pattern`` must hold."""
-
-    def runs(parsed) -> list[list[str]]:
-        """For each way through the branches the stretches of literal text."""
-        ways = [[""]]
-        for op, arg in parsed:
-            name = str(op)
-            if name == "LITERAL":
-                more = [[chr(arg).lower()]]
-            elif name == "SUBPATTERN":
-                more = runs(arg[-1])
-            elif name == "BRANCH":
-                more = [way for branch in arg[1] for way in runs(branch)]
-            else:  # a choice or repetition: nothing is certain, and the stretch ends here
-                more = [["", ""]]
-            ways = [[*way[:-1], way[-1] + new[0], *new[1:]] for way in ways for new in more]
-        return ways
-
-    # Python's own regular expression parser; the patterns mean the same to Spark.
-    parsed = re._parser.parse(pattern)
-    found = frozenset(frozenset(s[i:i + 3] for s in way for i in range(len(s) - 2)) for way in runs(parsed))
+    """The trigrams, in lower case, that a match of ``pattern`` must hold.
+
+    Patterns may use literals, escapes, classes, repetitions, branches and groups, but no look-around.
+    """
+    # For each open group its finished branches and the one being read: for each way through, its stretches of literal text.
+    open_groups = [([], [[""]])]
+    for part, repeat in _PART.findall(pattern):
+        done, ways = open_groups[-1]
+        if part[0] == "(":
+            if repeat:
+                raise ValueError(f"unsupported group in {pattern}")
+            open_groups.append(([], [[""]]))
+            continue
+        if part == "|":
+            open_groups[-1] = (done + ways, [[""]])
+            continue
+        if part == ")":
+            more = done + ways
+            open_groups.pop()
+            done, ways = open_groups[-1]
+        else:
+            literal = _literal(part)
+            more = [["", ""]] if literal is None else [[literal.lower()]]
+        if repeat:  # nothing is certain, and the stretch ends here
+            more = [["", ""]]
+        open_groups[-1] = (done, [[*way[:-1], way[-1] + new[0], *new[1:]] for way in ways for new in more])
+    (done, ways), = open_groups
+    found = frozenset(frozenset(s[i:i + 3] for s in way for i in range(len(s) - 2)) for way in done + ways)
     return frozenset([frozenset()]) if frozenset() in found else found
 
 
