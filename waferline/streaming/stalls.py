@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,55 +13,69 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 #: Log rows that are written later than this after their event are left out.
 LOG_LATENESS_DAYS = 7
+#: Root tokens are followed in so many groups: a call of Python for each token would take longer than the work itself.
+TOKEN_GROUPS = 1024
 _DAY = 86_400_000_000  # microseconds
-_STATE = "instance_id long, definition long, started long, ended long, moves array<long>"
+_NONE, _NEVER = -(2**63), 2**63 - 1
+_RUN = ["token", "instance_id", "definition", "started", "ended"]
+_MOVE = ["token", "instance_id", "moved"]
+_STATE = ", ".join(f"{table}_{c} array<long>" for table, columns in (("run", _RUN), ("move", _MOVE)) for c in columns)
 _NOTICE = "instance_id long, definition long, last_move long, due_at long"
 
 
-def follow_token(stale_days: int) -> Callable:
-    """The step that follows one root token: it takes new moves, sends due notices and sets the next timer.
+def follow_tokens(stale_days: int) -> Callable:
+    """The step that follows a group of root tokens: it takes new moves, sends due notices and sets the next timer.
 
-    State holds the run and its moves that may still prove to be the last before a stall. Whether one is can be told once the
-    latest possible log row of the days after it has come in. Times are microseconds.
+    State holds the runs and their moves that may still prove to be the last before a stall. Whether one is can be told once the
+    latest possible log row of the days after it has come in. Times are microseconds; a move without a run has ``_NONE`` for its
+    ``instance_id``, a run without an end ends ``_NEVER``.
     """
     stale, late = stale_days * _DAY, LOG_LATENESS_DAYS * _DAY
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run, definition, started, ended, moves = state.get if state.exists else (None, None, None, None, [])
-        moves = set(moves)
-        for rows in batches:
-            sent = rows["instance_id"].notna()
-            moves.update(rows.loc[~sent, "moved"].dropna().astype("int64"))
-            for row in rows[sent].itertuples():
-                # A start counts as a move only the first time that the run is sent.
-                moves |= {int(row.moved)} if run is None else set()
-                run, definition, started = int(row.instance_id), int(row.definition), int(row.moved)
-                ended = ended if pd.isna(row.ended) else int(row.ended)
-        now, notices, pending = state.getCurrentWatermarkMs() * 1000, [], []
-        if run is None:
-            # A child token, or one whose run comes with the next rows; the run starts before its token moves.
-            timer = max(moves, default=0)
-            pending = list(moves)
-        else:
-            ordered = sorted(m for m in moves if m >= started)
-            for move, following in zip(ordered, [*ordered[1:], None]):
-                due = move + stale
-                if (following is not None and following <= due) or (ended is not None and ended <= due):
-                    continue
-                if due + late <= now:
-                    notices.append((run, definition, move, due))
-                else:
-                    pending.append(move)
-            times = [m + stale + late for m in pending] + ([] if ended is None else [ended + late])
-            # An open run without a pending move waits for its next move.
-            timer = min((t for t in times if t > now), default=None if ended is None else 0)
-        if key[0] is None or pd.isna(key[0]) or (timer is not None and timer <= now):
+        if key[0] is None or pd.isna(key[0]):
+            # Rows without a token only show that time goes on.
+            return
+        now = state.getCurrentWatermarkMs() * 1000
+        kept = [np.array(c, "int64") for c in (state.get if state.exists else [[]] * len(_RUN + _MOVE))]
+        known, moves = pd.DataFrame(dict(zip(_RUN, kept))), pd.DataFrame(dict(zip(_MOVE, kept[len(_RUN):])))
+        rows = pd.concat([pd.DataFrame(columns=[*_MOVE, "definition", "ended"], dtype="int64"), *(b[[*_MOVE, "definition", "ended"]] for b in batches)])
+        sent = rows[rows["instance_id"] != _NONE]
+        runs = pd.concat([known, sent.rename(columns={"moved": "started"})[_RUN]])
+        ends = runs[runs["ended"] != _NEVER].drop_duplicates("instance_id", keep="last").set_index("instance_id")["ended"]
+        runs = runs.drop_duplicates("instance_id", keep="last")
+        runs["ended"] = runs["instance_id"].map(ends.astype(object)).fillna(_NEVER).astype("int64")
+
+        # A start counts as a move only the first time that the run is sent.
+        begun = sent.loc[~sent["instance_id"].isin(known["instance_id"]), _MOVE]
+        of_run = moves["instance_id"] != _NONE
+        logged = pd.concat([moves[~of_run], rows.loc[rows["instance_id"] == _NONE, _MOVE]]).drop_duplicates()
+        # A child token, or one whose run comes with the next rows; the run starts before its token moves.
+        alone = logged[~logged["token"].isin(runs["token"])]
+        latest = alone.groupby("token")["moved"].transform("max")
+        alone, latest = alone[latest > now], latest[latest > now]
+
+        logged = logged[["token", "moved"]].merge(runs[["token", "instance_id"]], on="token")
+        moves = pd.concat([moves[of_run], begun, logged])[["instance_id", "moved"]].drop_duplicates().merge(runs, on="instance_id")
+        moves = moves[moves["moved"] >= moves["started"]].sort_values(["instance_id", "moved"])
+        following = moves.groupby("instance_id")["moved"].shift(-1, fill_value=_NEVER)
+        moves["due_at"] = moves["moved"] + stale
+        moves = moves[(following > moves["due_at"]) & (moves["ended"] > moves["due_at"])]
+        due = moves["due_at"] + late <= now
+        notices, pending = moves[due], moves[~due]
+
+        # An open run without a pending move waits for its next move.
+        runs = runs[(runs["ended"] > now - late) | runs["instance_id"].isin(pending["instance_id"])]
+        if runs.empty and alone.empty:
             state.remove()
         else:
-            state.update((run, definition, started, ended, [int(m) for m in pending]))
-            if timer is not None:
-                state.setTimeoutTimestamp(timer // 1000 + 1)
-        yield pd.DataFrame(notices, columns=["instance_id", "definition", "last_move", "due_at"], dtype="int64")
+            pending_or_alone = pd.concat([pending[_MOVE], alone])
+            state.update(tuple(t[c].tolist() for t, columns in ((runs, _RUN), (pending_or_alone, _MOVE)) for c in columns))
+            ending = runs.loc[(runs["ended"] != _NEVER) & (runs["ended"] > now - late), "ended"]
+            times = pd.concat([pending["due_at"] + late, ending + late, latest])
+            if len(times):
+                state.setTimeoutTimestamp(int(times.min()) // 1000 + 1)
+        yield notices[["instance_id", "definition", "moved", "due_at"]].rename(columns={"moved": "last_move"})
 
     return follow
 
@@ -78,20 +93,22 @@ def stall_notices(
     def micros(column: str):
         return F.unix_micros(F.col(column).cast("timestamp"))
 
-    none = F.lit(None).cast("long")
+    none, never = F.lit(_NONE).cast("long"), F.lit(_NEVER).cast("long")
     begun = runs.select(
-        F.col("roottoken_").alias("token"), F.col(sent_at).cast("timestamp").alias("seen_at"), micros("start_").alias("moved"),
-        F.col("id_").alias("instance_id"), F.col("processdefinition_").alias("definition"), micros("end_").alias("ended"),
+        F.when(F.col("start_").isNotNull(), F.col("roottoken_")).alias("token"), F.col(sent_at).cast("timestamp").alias("seen_at"),
+        micros("start_").alias("moved"), F.col("id_").alias("instance_id"),
+        F.coalesce("processdefinition_", none).alias("definition"), F.coalesce(micros("end_"), never).alias("ended"),
     )
     timely = F.col("date_") <= F.col("leave_") + F.expr(f"INTERVAL {LOG_LATENESS_DAYS} DAYS")
     # Rows without a token are no moves but tell how far the log has come.
     moved = log.filter(F.col("token_").isNull() | timely).select(
         F.col("token_").alias("token"), F.col("date_").cast("timestamp").alias("seen_at"), micros("leave_").alias("moved"),
-        none.alias("instance_id"), none.alias("definition"), none.alias("ended"),
+        none.alias("instance_id"), none.alias("definition"), never.alias("ended"),
     )
     events = begun.withWatermark("seen_at", "1 hour").unionByName(moved.withWatermark("seen_at", "1 hour"))
-    notices = events.groupBy("token").applyInPandasWithState(
-        follow_token(stale_days), _NOTICE, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    group = F.when(F.col("token").isNotNull(), F.pmod(F.xxhash64("token"), F.lit(TOKEN_GROUPS)))
+    notices = events.withColumn("token_group", group).groupBy("token_group").applyInPandasWithState(
+        follow_tokens(stale_days), _NOTICE, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     names = definitions.select(F.col("id_").alias("definition"), F.col("name_").alias("template_name"))
     return notices.join(names, "definition", "left").select(
