@@ -1,14 +1,17 @@
 """Streams, restarted after every slice of their feeds, against the batch reports and hand-made results."""
 
 import datetime as dt
+from random import Random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from waferline.plans.alarms import alarm_observation_link, alarm_storm_sessions
 from waferline.sources.schemas import SCHEMAS
 from waferline.streaming.alarms import start_alarm_storm_stream
 from waferline.streaming.links import start_alarm_link_stream
-from waferline.streaming.stalls import start_stall_notice_stream
+from waferline.streaming.stalls import follow_tokens, start_stall_notice_stream
+from waferline.streaming.state import LEAST_PARTITIONS
 
 START = dt.datetime(2026, 3, 1)
 
@@ -126,3 +129,73 @@ def test_stalled_runs_are_told_once_and_forgotten_at_their_end(spark, tmp_path):
     found = sorted((r.instance_id, (r.last_move - START).days, (r.due_at - START).days, r.template_name) for r in spark.read.parquet(str(tmp_path / "notices")).collect())
     assert found == [(1, 1, 15, "Other"), (1, 20, 34, "Other"), (3, 0, 14, None)]
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2  # the runs that are still open
+
+
+class _State:
+    """The state of one group, held in memory."""
+
+    exists, get, wake = False, None, None
+
+    def __init__(self, now):
+        self.now = now
+
+    def getCurrentWatermarkMs(self):
+        return self.now
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists, self.get = False, None
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.now
+        self.wake = at
+
+
+def test_stalls_of_a_group_equal_plain_counting():
+    """Made-up runs, open and ended, with a token that loops, in slices of ten days, against every pair of moves that follow each other."""
+    day, none, never = 86_400_000_000, -(2**63), 2**63 - 1
+    random = Random(3)
+    for trial in range(60):
+        ended = trial % 3
+        runs = []
+        for i in range(random.randint(1, 5)):
+            start = random.randint(0, 60) * day
+            runs.append((100 + i, i, 7, start, start + random.randint(1, 90) * day if ended and random.random() < ended / 2 else never))
+        moves = [(random.choice(runs)[0], none, none, random.randint(0, 400) * day // 4, never) for _ in range(random.randint(0, 12))]
+        moves += [(100, none, none, runs[0][3] + i * day // 40, never) for i in range(1000)]
+        follow, state, found = follow_tokens(14), _State(0), []
+        for until in range(10, 200, 10):
+            rows = [r for r in runs + moves if (until - 10) * day <= r[3] < until * day]
+            batch = pd.DataFrame(rows, columns=["token", "instance_id", "definition", "moved", "ended"], dtype="int64")
+            for batches in ([batch[::2], batch[1::2]] if rows else []), []:
+                if batches or (state.wake and state.wake <= state.now):
+                    state.wake = None
+                    found += [tuple(r) for out in follow((1,), iter(batches), state) for r in out.itertuples(index=False)]
+                state.now = max(state.now, until * 86_400_000 - 1)
+        want = []
+        for token, run, definition, start, end in runs:
+            times = sorted({start} | {m[3] for m in moves if m[0] == token and m[3] > start}) + [never]
+            want += [(run, definition, a, a + 14 * day) for a, b in zip(times, times[1:]) if a + 14 * day < min(b, end)]
+        assert sorted(found) == sorted(want), trial
+
+
+def test_state_is_dealt_out_by_cores(spark, tmp_path):
+    """A session with many shuffle partitions doesn't make every micro-batch open as many partitions of state."""
+    setting, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    _land(spark, tmp_path, "wf_definition", DEFINITIONS)
+    _land(spark, tmp_path, "wf_instance", [{"id_": 1, "processdefinition_": 1, "roottoken_": 10, "start_": _day(0)}])
+    _land(spark, tmp_path, "wf_log", [{"token_": 10, "leave_": _day(1), "date_": _day(1)}])
+    spark.conf.set(setting, "500")
+    try:
+        query = start_stall_notice_stream(
+            _feed(spark, tmp_path, "wf_log"), _feed(spark, tmp_path, "wf_instance"), spark.read.parquet(str(tmp_path / "wf_definition")),
+            str(tmp_path / "notices"), str(tmp_path / "checkpoint"), available_now=True,
+        )
+        query.awaitTermination()
+        assert spark.conf.get(setting) == "500"
+    finally:
+        spark.conf.set(setting, before)
+    most = max(LEAST_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == most

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from waferline.streaming.state import state_for_cores
+
 #: Log rows that are written later than this after their event are left out.
 LOG_LATENESS_DAYS = 7
 #: Root tokens are followed in so many groups: a call of Python for each token would take longer than the work itself.
@@ -23,12 +25,30 @@ _STATE = ", ".join(f"{table}_{c} array<long>" for table, columns in (("run", _RU
 _NOTICE = "instance_id long, definition long, last_move long, due_at long"
 
 
+def _last(keys: np.ndarray) -> np.ndarray:
+    """The place of each key's last row, in the order of the keys."""
+    order = np.argsort(keys, kind="stable")
+    return order[np.append(keys[order][1:] != keys[order][:-1], True)] if len(keys) else order
+
+
+def thin_moves(token: np.ndarray, moved: np.ndarray, stale: int) -> np.ndarray:
+    """The places of each token's first and last move in every stretch of ``stale`` microseconds, by token and time.
+
+    Those between them can't be the last before a stall, nor the first after one. A token that loops leaves few rows this way.
+    """
+    order = np.lexsort((moved, token))
+    token, stretch = token[order], moved[order] // stale
+    edge = np.append(True, (token[1:] != token[:-1]) | (stretch[1:] != stretch[:-1]))
+    return order[edge[:len(order)] | np.append(edge[1:], True)[:len(order)]]
+
+
 def follow_tokens(stale_days: int) -> Callable:
     """The step that follows a group of root tokens: it takes new moves, sends due notices and sets the next timer.
 
     State holds the runs and their moves that may still prove to be the last before a stall. Whether one is can be told once the
     latest possible log row of the days after it has come in. Times are microseconds; a move without a run has ``_NONE`` for its
-    ``instance_id``, a run without an end ends ``_NEVER``.
+    ``instance_id``, a run without an end ends ``_NEVER``. The columns are plain arrays: a batch calls this for every group, and
+    data frames would take longer to set up than the work on their few rows.
     """
     stale, late = stale_days * _DAY, LOG_LATENESS_DAYS * _DAY
 
@@ -38,44 +58,70 @@ def follow_tokens(stale_days: int) -> Callable:
             return
         now = state.getCurrentWatermarkMs() * 1000
         kept = [np.array(c, "int64") for c in (state.get if state.exists else [[]] * len(_RUN + _MOVE))]
-        known, moves = pd.DataFrame(dict(zip(_RUN, kept))), pd.DataFrame(dict(zip(_MOVE, kept[len(_RUN):])))
-        rows = pd.concat([pd.DataFrame(columns=[*_MOVE, "definition", "ended"], dtype="int64"), *(b[[*_MOVE, "definition", "ended"]] for b in batches)])
-        sent = rows[rows["instance_id"] != _NONE]
-        runs = pd.concat([known, sent.rename(columns={"moved": "started"})[_RUN]])
-        ends = runs[runs["ended"] != _NEVER].drop_duplicates("instance_id", keep="last").set_index("instance_id")["ended"]
-        runs = runs.drop_duplicates("instance_id", keep="last")
-        runs["ended"] = runs["instance_id"].map(ends.astype(object)).fillna(_NEVER).astype("int64")
-
-        # A start counts as a move only the first time that the run is sent.
-        begun = sent.loc[~sent["instance_id"].isin(known["instance_id"]), _MOVE]
-        of_run = moves["instance_id"] != _NONE
-        logged = pd.concat([moves[~of_run], rows.loc[rows["instance_id"] == _NONE, _MOVE]]).drop_duplicates()
+        known, (token, of_run, moved) = kept[:len(_RUN)], kept[len(_RUN):]
+        sent, logged = [known], [(token[of_run == _NONE], moved[of_run == _NONE])]
+        for batch in batches:
+            rows = [batch[c].to_numpy("int64") for c in ("token", "instance_id", "definition", "moved", "ended")]
+            is_run = rows[1] != _NONE
+            sent.append([c[is_run] for c in rows])
+            tokens, times = rows[0][~is_run], rows[3][~is_run]
+            few = thin_moves(tokens, times, stale)
+            logged.append((tokens[few], times[few]))
+
+        # Of a run that is sent again the latest row counts, and the latest end.
+        every = [np.concatenate(c) for c in zip(*sent)]
+        runs = [c[_last(every[1])] for c in every]
+        with_end = np.flatnonzero(every[4] != _NEVER)
+        with_end = with_end[_last(every[1][with_end])]
+        run_token, run_id, definition, started, ended = runs
+        ended[:] = _NEVER
+        ended[np.searchsorted(run_id, every[1][with_end])] = every[4][with_end]
+
+        # Moves of known runs, the start of each new one, and the moves of its token.
+        new = ~np.isin(every[1], known[1])
+        token, logged_at = (np.concatenate(c) for c in zip(*logged))
+        by_token = np.argsort(run_token, kind="stable")
+        first, end = (np.searchsorted(run_token[by_token], token, side) for side in ("left", "right"))
+        runs_of = end - first
+        nth = np.arange(runs_of.sum()) - np.repeat(np.cumsum(runs_of) - runs_of, runs_of)
+        run = np.concatenate([
+            np.searchsorted(run_id, of_run[of_run != _NONE]), np.searchsorted(run_id, every[1][new]), by_token[np.repeat(first, runs_of) + nth],
+        ])
+        moved = np.concatenate([moved[of_run != _NONE], every[3][new], np.repeat(logged_at, runs_of)])
+
         # A child token, or one whose run comes with the next rows; the run starts before its token moves.
-        alone = logged[~logged["token"].isin(runs["token"])]
-        latest = alone.groupby("token")["moved"].transform("max")
-        alone, latest = alone[latest > now], latest[latest > now]
-
-        logged = logged[["token", "moved"]].merge(runs[["token", "instance_id"]], on="token")
-        moves = pd.concat([moves[of_run], begun, logged])[["instance_id", "moved"]].drop_duplicates().merge(runs, on="instance_id")
-        moves = moves[moves["moved"] >= moves["started"]].sort_values(["instance_id", "moved"])
-        following = moves.groupby("instance_id")["moved"].shift(-1, fill_value=_NEVER)
-        moves["due_at"] = moves["moved"] + stale
-        moves = moves[(following > moves["due_at"]) & (moves["ended"] > moves["due_at"])]
-        due = moves["due_at"] + late <= now
-        notices, pending = moves[due], moves[~due]
+        alone, alone_at = token[runs_of == 0], logged_at[runs_of == 0]
+        few = thin_moves(alone, alone_at, stale)
+        alone, alone_at = alone[few], alone_at[few]
+        latest = alone_at[np.searchsorted(alone, alone, "right") - 1]
+        alone, alone_at, latest = alone[latest > now], alone_at[latest > now], latest[latest > now]
+
+        order = np.lexsort((moved, run))
+        order = order[moved[order] >= started[run[order]]]
+        run, moved = run[order], moved[order]
+        due_at = moved + stale
+        stalls = ended[run] > due_at
+        stalls[:-1] &= (run[1:] != run[:-1]) | (moved[1:] > due_at[:-1])
+        due = stalls & (due_at + late <= now)
+        pending = stalls & ~due
 
         # An open run without a pending move waits for its next move.
-        runs = runs[(runs["ended"] > now - late) | runs["instance_id"].isin(pending["instance_id"])]
-        if runs.empty and alone.empty:
+        open_runs = ended > now - late
+        stay = open_runs.copy()
+        stay[run[pending]] = True
+        if not stay.any() and not len(alone):
             state.remove()
         else:
-            pending_or_alone = pd.concat([pending[_MOVE], alone])
-            state.update(tuple(t[c].tolist() for t, columns in ((runs, _RUN), (pending_or_alone, _MOVE)) for c in columns))
-            ending = runs.loc[(runs["ended"] != _NEVER) & (runs["ended"] > now - late), "ended"]
-            times = pd.concat([pending["due_at"] + late, ending + late, latest])
+            moves = [
+                np.concatenate(c)
+                for c in ((run_token[run[pending]], alone), (run_id[run[pending]], np.full(len(alone), _NONE)), (moved[pending], alone_at))
+            ]
+            state.update(tuple(c.tolist() for c in [*(c[stay] for c in runs), *moves]))
+            times = np.concatenate([due_at[pending] + late, ended[open_runs & (ended != _NEVER)] + late, latest])
             if len(times):
                 state.setTimeoutTimestamp(int(times.min()) // 1000 + 1)
-        yield notices[["instance_id", "definition", "moved", "due_at"]].rename(columns={"moved": "last_move"})
+        if due.any():
+            yield pd.DataFrame({"instance_id": run_id[run[due]], "definition": definition[run[due]], "last_move": moved[due], "due_at": due_at[due]})
 
     return follow
 
@@ -124,4 +170,6 @@ def start_stall_notice_stream(
     """Append each notice to a Parquet table once."""
     writer = stall_notices(log, runs, definitions, sent_at=sent_at).writeStream.format("parquet").outputMode("append")
     writer = writer.option("checkpointLocation", checkpoint).option("path", sink_path)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    with state_for_cores(log.sparkSession):
+        return writer.start()
