@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waferline.plans.alarms import alarm_observation_link, alarm_storm_sessions
 from waferline.sources.schemas import SCHEMAS
-from waferline.streaming.alarms import start_alarm_storm_stream
+from waferline.streaming.alarms import start_alarm_storm_stream, start_hourly_alarm_stream
 from waferline.streaming.links import start_alarm_link_stream
 from waferline.streaming.stalls import follow_tokens, start_stall_notice_stream
 from waferline.streaming.state import LEAST_PARTITIONS
@@ -184,18 +184,29 @@ def test_stalls_of_a_group_equal_plain_counting():
 def test_state_is_dealt_out_by_cores(spark, tmp_path):
     """A session with many shuffle partitions doesn't make every micro-batch open as many partitions of state."""
     setting, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
-    _land(spark, tmp_path, "wf_definition", DEFINITIONS)
-    _land(spark, tmp_path, "wf_instance", [{"id_": 1, "processdefinition_": 1, "roottoken_": 10, "start_": _day(0)}])
-    _land(spark, tmp_path, "wf_log", [{"token_": 10, "leave_": _day(1), "date_": _day(1)}])
+    for name, rows in {
+        "wf_definition": DEFINITIONS,
+        "wf_instance": [{"id_": 1, "processdefinition_": 1, "roottoken_": 10, "start_": _day(0)}],
+        "wf_log": [{"token_": 10, "leave_": _day(1), "date_": _day(1)}],
+        "spc_sample": [{"instance_id": 1, "exval_07": "A"}],
+        "alarm_history": [{"alarm_id": 1, "frame_equip_id": "A", "issue_datetime": _day(0), "loaded_at": _day(0)}],
+    }.items():
+        _land(spark, tmp_path, name, rows)
+    t = {name: spark.read.parquet(str(tmp_path / name)) for name in ("wf_definition", "spc_sample")}
+    log, runs, alarms = (_feed(spark, tmp_path, name) for name in ("wf_log", "wf_instance", "alarm_history"))
+    most = max(LEAST_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    folders = [(str(tmp_path / name), str(tmp_path / f"{name}-checkpoint")) for name in ("notices", "links", "storms", "hours")]
     spark.conf.set(setting, "500")
     try:
-        query = start_stall_notice_stream(
-            _feed(spark, tmp_path, "wf_log"), _feed(spark, tmp_path, "wf_instance"), spark.read.parquet(str(tmp_path / "wf_definition")),
-            str(tmp_path / "notices"), str(tmp_path / "checkpoint"), available_now=True,
-        )
-        query.awaitTermination()
-        assert spark.conf.get(setting) == "500"
+        for start in (
+            lambda: start_stall_notice_stream(log, runs, t["wf_definition"], *folders[0], available_now=True),
+            lambda: start_alarm_link_stream(alarms, runs, t, *folders[1], available_now=True),
+            lambda: start_alarm_storm_stream(alarms, *folders[2], available_now=True),
+            lambda: start_hourly_alarm_stream(alarms, *folders[3], available_now=True),
+        ):
+            query = start()
+            query.awaitTermination()
+            assert {o["numShufflePartitions"] for o in query.lastProgress["stateOperators"]} == {most}
+            assert spark.conf.get(setting) == "500"
     finally:
         spark.conf.set(setting, before)
-    most = max(LEAST_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
-    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == most

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from waferline.config import ALARM_LEVEL
 from waferline.functions.text import alarm_code
 from waferline.plans.alarms import STORM_GAP_SECONDS, STORM_MIN_ALARMS, parse_tool_alarms, qualifying_tool_alarms
+from waferline.streaming.state import state_for_cores
 
 # An alarm counts in its hour only if it was loaded before the hour's end plus this lateness.
 ALLOWED_LATENESS_HOURS = 2
@@ -103,7 +104,8 @@ def start_hourly_alarm_stream(
         .option("path", sink_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_for_cores(feed.sparkSession):
+        return writer.start()
 
 
 def alarm_storms(
@@ -141,4 +143,5 @@ def start_alarm_storm_stream(feed: DataFrame, sink_path: str, checkpoint: str, a
         .option("path", sink_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_for_cores(feed.sparkSession):
+        return writer.start()
